@@ -12,6 +12,15 @@ The package is organised by role:
 * ``streaming`` - Structured Streaming jobs over the same tables.
 """
 
+from pyspark import cloudpickle as _cloudpickle
+
+import gdreg as _self
+
+# Executor tasks run this package's NumPy kernels; shipping the package's
+# functions by value means executors need NumPy, pandas and PyArrow but not
+# an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_self)
+
 from gdreg.ml.regression import GDRegression, GDRegressionModel
 
 __all__ = ["GDRegression", "GDRegressionModel"]

@@ -177,7 +177,12 @@ def _check_label(df: DataFrame, col: str):
 
 
 class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Linear regression fitted by distributed gradient descent."""
+    """Linear regression fitted by distributed gradient descent.
+
+    ``handleInvalid``: ``error`` fails on a row with a null or non-finite
+    feature or label, ``skip`` and ``keep`` train without such rows (the
+    fitted model then scores them as ``skip`` drops or ``keep`` nulls).
+    """
 
     @keyword_only
     def __init__(
@@ -229,8 +234,8 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         solver = self.getSolver()
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
-        if self.getHandleInvalid() not in ("error", "skip"):
-            raise ValueError("handleInvalid must be 'error' or 'skip'")
+        if self.getHandleInvalid() not in ("error", "skip", "keep"):
+            raise ValueError("handleInvalid must be 'error', 'skip' or 'keep'")
         k = self.getNumBatches()
         if k < 1:
             raise ValueError("numBatches must be at least 1")
@@ -536,9 +541,14 @@ class _CheckpointState:
         return last
 
 
-class GDRegressionModel(Model, HasFeaturesCol, HasPredictionCol, HasHandleInvalid,
+class GDRegressionModel(Model, HasFeaturesCol, HasPredictionCol, HasHandleInvalid, HasFitIntercept,
                         DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted linear model: ``prediction = x·coefficients + intercept``."""
+    """A fitted linear model: ``prediction = x·coefficients + intercept``.
+
+    ``handleInvalid`` decides what scoring does with a null, wrong-length or
+    non-finite vector: ``error`` fails the job, ``skip`` drops the row and
+    ``keep`` keeps it with a null prediction.
+    """
 
     fittedCoefficients = Param(
         Params._dummy(), "fittedCoefficients", "fitted coefficients in original units",
@@ -553,7 +563,7 @@ class GDRegressionModel(Model, HasFeaturesCol, HasPredictionCol, HasHandleInvali
     def __init__(self, *, fittedCoefficients=None, fittedIntercept=0.0,
                  featuresCol="features", predictionCol="prediction", handleInvalid="error"):
         super().__init__()
-        self._setDefault(featuresCol="features", predictionCol="prediction",
+        self._setDefault(featuresCol="features", predictionCol="prediction", fitIntercept=True,
                          handleInvalid="error", fittedCoefficients=[], fittedIntercept=0.0)
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -618,6 +628,8 @@ class GDRegressionModel(Model, HasFeaturesCol, HasPredictionCol, HasHandleInvali
         pred = self.prediction_expr(arr)
         if self.getHandleInvalid() == "skip":
             return dataset.where(valid).withColumn(pred_col, pred)
+        if self.getHandleInvalid() == "keep":
+            return dataset.withColumn(pred_col, F.when(valid, pred))
         checked = F.when(valid, pred).otherwise(
             F.raise_error(F.lit(f"feature vector is null, not of length {d}, or not finite; "
                                 "set handleInvalid='skip' to drop such rows"))

@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 _WORK_SUBDIR = "gdreg-work"
 
 
-def local_session(cores: int = 8, app_name: str = "gdreg") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "gdreg", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
