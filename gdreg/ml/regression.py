@@ -336,17 +336,18 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             moments = saved
         else:
             cols = [F.get(F.col("features"), j) for j in range(d)] + [F.col("label")]
+            # One pass checks every row and aggregates the valid ones.  Gating
+            # the inputs with ``when`` instead of filtering keeps the optimizer
+            # from copying the validity test (and whatever computes the
+            # features) below the projection.
+            gated = [F.when(valid, c) for c in cols]
+            extra = self._invalid_counts(d, valid) if strict else []
+            got = arr.groupBy("batch_id").agg(
+                *moment_aggregates(gated, F.count(F.when(valid, 1))), *extra
+            ).collect()
             if strict:
-                # One pass both checks every row and aggregates the valid ones.
-                gated = [F.when(valid, c) for c in cols]
-                got = arr.groupBy("batch_id").agg(
-                    *moment_aggregates(gated, F.count(F.when(valid, 1))),
-                    *self._invalid_counts(d, valid),
-                ).collect()
                 totals = {"bad": sum(r["bad"] for r in got), "len": sum(r["len"] for r in got)}
                 self._raise_on_invalid(arr, d, valid, totals)
-            else:
-                got = arr.where(valid).groupBy("batch_id").agg(*moment_aggregates(cols)).collect()
             moments = _place_batches(got, d + 1, k)
             if state:
                 state.save_moments(moments)
