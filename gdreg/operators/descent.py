@@ -147,6 +147,15 @@ class DescentResult:
     extra: dict = field(default_factory=dict)
 
 
+def safe_norm(a) -> np.ndarray:
+    """Row-wise Euclidean norm that does not overflow for huge finite entries."""
+    a = np.asarray(a, dtype=float)
+    big = np.max(np.abs(a), axis=-1)
+    safe = np.where(big > 0, big, 1.0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return big * np.sqrt(np.sum((a / safe[..., None]) ** 2, axis=-1))
+
+
 def batch_schedule(counts):
     """Order of non-empty batches per problem and their number."""
     counts = np.atleast_2d(np.asarray(counts))
@@ -228,9 +237,10 @@ def descend(
         end_of_cycle = good[(t + 1) % nk[good] == 0]
         if end_of_cycle.size and tol > 0:
             theta = np.concatenate([w[end_of_cycle], b[end_of_cycle, None]], axis=1)
-            delta = np.linalg.norm(theta - theta_cycle[end_of_cycle], axis=1)
-            norm = np.linalg.norm(theta, axis=1)
-            conv = delta <= tol * np.maximum(1.0, norm)
+            with np.errstate(over="ignore", invalid="ignore"):
+                delta = safe_norm(theta - theta_cycle[end_of_cycle])
+            norm = safe_norm(theta)
+            conv = np.isfinite(delta) & (delta <= tol * np.maximum(1.0, norm))
             converged[end_of_cycle[conv]] = True
         if end_of_cycle.size:
             theta_cycle[end_of_cycle] = np.concatenate(
