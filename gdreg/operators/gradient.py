@@ -90,6 +90,7 @@ def dense_block_kernel(features_col, label_col, d, w, b, shift, scale, block_siz
     b = float(b)
 
     def kernel(batches):
+        np.seterr(over="ignore", invalid="ignore")
         n = 0
         sq = sr = 0.0
         g = np.zeros(d)
@@ -140,6 +141,7 @@ def sparse_block_kernel(features_col, label_col, dim, w, b, block_size):
     b = float(b)
 
     def kernel(batches):
+        np.seterr(over="ignore", invalid="ignore")
         n = 0
         sq = sr = 0.0
         g = np.zeros(dim)

@@ -13,6 +13,7 @@ from gdreg.operators.datasets import assign_batches as add_batches
 from gdreg.operators.datasets import holdout_split as add_split
 from gdreg.operators.scoring import sparse_valid
 from gdreg.plans.common import D, output_dir
+from gdreg.session import checkpoint_root
 from gdreg.sources.observations import current_observations
 from gdreg.sources.tables import distinct_by_key, latest_copy, read_table
 
@@ -156,6 +157,7 @@ def unit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Written once to the checkpoint folder so the total and the shares
     # come from the same rows without recomputing the de-duplication.
+    checkpoint_root(spark)
     per_unit = per_unit.checkpoint()
     total = per_unit.agg(F.sum("n_rows")).first()[0] or 0
     return per_unit.withColumn(
