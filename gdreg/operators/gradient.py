@@ -204,3 +204,33 @@ class PassOracle:
             out["grad_w"][None, :],
             np.array([out["grad_b"]]),
         )
+
+
+def _term_frame(spark, out: dict, d: int):
+    terms = [f"w{j}" for j in range(d)] + ["intercept"]
+    grads = [float(v) for v in out["grad_w"]] + [float(out["grad_b"])]
+    rows = [(t, g, float(out["loss"]), int(out["n"])) for t, g in zip(terms, grads)]
+    return spark.createDataFrame(rows, "term string, gradient double, loss double, n bigint")
+
+
+def loss_gradient(df: DataFrame, weights, intercept: float = 0.0, features_col: str = "features",
+                  label_col: str = "label") -> DataFrame:
+    """Loss and gradient at ``(weights, intercept)`` by one aggregate pass.
+
+    ``features_col`` holds arrays of ``len(weights)`` finite values.  Returns
+    one row per term (``w0``.., ``intercept``) with ``loss`` and ``n``.
+    """
+    d = len(weights)
+    staged = df.select(*[F.get(F.col(features_col), j).cast("double").alias(f"_x{j}") for j in range(d)],
+                       F.col(label_col).cast("double").alias("_y"))
+    out = sql_sums(staged, [f"_x{j}" for j in range(d)], "_y", np.asarray(weights, dtype=float), intercept)
+    return _term_frame(df.sparkSession, out, d)
+
+
+def block_gradient(df: DataFrame, weights, intercept: float = 0.0, block_size: int = 4096,
+                   features_col: str = "features", label_col: str = "label") -> DataFrame:
+    """``loss_gradient`` computed as matrix products over blocks of rows."""
+    d = len(weights)
+    out = block_sums(df, features_col, label_col, d, np.asarray(weights, dtype=float), intercept,
+                     block_size=block_size)
+    return _term_frame(df.sparkSession, out, d)

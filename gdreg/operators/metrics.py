@@ -40,3 +40,13 @@ def regression_metrics(df: DataFrame, label_col: str = "label", pred_col: str =
     aggs = metric_aggregates(label_col, pred_col)
     agg = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
     return finish_metrics(agg, group_cols)
+
+
+def recovery_report(spark, model, weights, intercept: float = 0.0) -> DataFrame:
+    """Fitted against planted value for every term: ``term, true_value, estimate, abs_error``."""
+    coef = [float(v) for v in model.coefficients]
+    truth = [float(v) for v in weights] + [float(intercept)]
+    terms = [f"w{j}" for j in range(len(coef))] + ["intercept"]
+    est = coef + [float(model.intercept)]
+    rows = [(t, v, e, abs(e - v)) for t, v, e in zip(terms, truth, est)]
+    return spark.createDataFrame(rows, "term string, true_value double, estimate double, abs_error double")

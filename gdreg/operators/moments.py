@@ -115,3 +115,41 @@ def merge_moments(m: Moments, axis: int = -1) -> Moments:
         + np.einsum("...k,...kp,...kq->...pq", w, dev, dev)
     ) / safe[..., None, None]
     return Moments(n, mean, cov)
+
+
+def feature_stats(df: DataFrame, features_col: str = "features", label_col: str | None = "label",
+                  d: int | None = None) -> DataFrame:
+    """Per-feature ``n, mean, stddev`` (sample), ``min``, ``max`` in one pass.
+
+    One output row per feature position (``x0``, ``x1``, ...) and, when
+    ``label_col`` is given, one for the label.  ``d`` defaults to the length
+    of the first feature vector.
+    """
+    if d is None:
+        d = df.select(F.size(features_col).alias("d")).where(F.col("d") >= 0).first()["d"]
+    cols = [(f"x{j}", F.get(F.col(features_col), j).cast("double")) for j in range(d)]
+    if label_col:
+        cols.append(("label", F.col(label_col).cast("double")))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for name, c in cols:
+        aggs += [F.avg(c).alias(f"{name}_mean"), F.stddev_samp(c).alias(f"{name}_sd"),
+                 F.min(c).alias(f"{name}_min"), F.max(c).alias(f"{name}_max")]
+    structs = [F.struct(F.lit(name).alias("term"), F.col("n").alias("n"), F.col(f"{name}_mean").alias("mean"),
+                        F.when(F.col("n") >= 2, F.col(f"{name}_sd")).alias("stddev"),
+                        F.col(f"{name}_min").alias("min"), F.col(f"{name}_max").alias("max"))
+               for name, _ in cols]
+    return df.agg(*aggs).select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+
+
+def gram_stats(df: DataFrame, d: int, features_col: str = "features", label_col: str = "label") -> DataFrame:
+    """``mean(a_i·a_j)`` for ``a = (x_0..x_{d-1}, 1, label)`` and ``i ≤ j``, plus ``n``.
+
+    These moments determine every full-batch least-squares gradient.
+    """
+    a = [F.get(F.col(features_col), j).cast("double") for j in range(d)]
+    a += [F.lit(1.0), F.col(label_col).cast("double")]
+    pairs = [(i, j) for i in range(len(a)) for j in range(i, len(a))]
+    wide = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(a[i] * a[j]).alias(f"g{i}_{j}") for i, j in pairs])
+    structs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"g{i}_{j}").alias("mean_product"),
+                        F.col("n").alias("n")) for i, j in pairs]
+    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
