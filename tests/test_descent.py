@@ -5,13 +5,14 @@ from pyspark.ml.linalg import SparseVector, Vectors
 from gdreg import GDRegression
 from gdreg.operators.descent import DivergenceError
 
-F2 = [(0, [1.0, 0.0, 0.0], 1.5), (1, [0.0, 1.0, 0.0], 0.3), (2, [0.0, 0.0, 1.0], -0.7), (3, [1.0, 1.0, 1.0], 1.1)]
+# Four rows whose loss, gradient and first update are easy to check by hand.
+HAND_ROWS = [(0, [1.0, 0.0, 0.0], 1.5), (1, [0.0, 1.0, 0.0], 0.3), (2, [0.0, 0.0, 1.0], -0.7), (3, [1.0, 1.0, 1.0], 1.1)]
 SCHEMA = "id long, features array<double>, label double"
 
 
 @pytest.fixture(scope="module")
 def four_rows(spark):
-    return spark.createDataFrame(F2, SCHEMA)
+    return spark.createDataFrame(HAND_ROWS, SCHEMA)
 
 
 @pytest.mark.parametrize("solver", ["gram", "sql", "block"])
@@ -109,7 +110,7 @@ def test_no_rows_raises(spark):
 
 
 def test_invalid_rows_raise_or_are_skipped(spark):
-    rows = F2 + [(4, [float("nan"), 0.0, 0.0], 1.0), (5, None, 1.0), (6, [1.0, 1.0, 1.0], None)]
+    rows = HAND_ROWS + [(4, [float("nan"), 0.0, 0.0], 1.0), (5, None, 1.0), (6, [1.0, 1.0, 1.0], None)]
     df = spark.createDataFrame(rows, SCHEMA)
     with pytest.raises(ValueError, match="handleInvalid"):
         GDRegression(maxIter=1).fit(df)
@@ -118,7 +119,7 @@ def test_invalid_rows_raise_or_are_skipped(spark):
 
 
 def test_wrong_length_is_an_error(spark):
-    df = spark.createDataFrame(F2 + [(9, [1.0, 2.0], 0.0)], SCHEMA)
+    df = spark.createDataFrame(HAND_ROWS + [(9, [1.0, 2.0], 0.0)], SCHEMA)
     with pytest.raises(ValueError, match="length"):
         GDRegression(numFeatures=3).fit(df)
 
@@ -153,9 +154,9 @@ def test_identical_features_share_weight(spark):
 
 
 def test_sparse_and_dense_vectors_agree(spark):
-    dense = spark.createDataFrame([(i, Vectors.dense(f), y) for i, f, y in F2], ["id", "features", "label"])
+    dense = spark.createDataFrame([(i, Vectors.dense(f), y) for i, f, y in HAND_ROWS], ["id", "features", "label"])
     sparse = spark.createDataFrame(
-        [(i, SparseVector(3, {j: v for j, v in enumerate(f) if v}), y) for i, f, y in F2],
+        [(i, SparseVector(3, {j: v for j, v in enumerate(f) if v}), y) for i, f, y in HAND_ROWS],
         ["id", "features", "label"])
     a = GDRegression(maxIter=5, tol=0.0, stepSize=0.5).fit(dense)
     b = GDRegression(maxIter=5, tol=0.0, stepSize=0.5).fit(sparse)
