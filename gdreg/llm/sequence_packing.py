@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,20 @@ class OpenSequences:
         return sequence, self.capacity - space
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes, in order, for
+    the characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class _Numbered(dict):
     """Numbers words as they are looked up for the first time, and lists them."""
 
@@ -80,10 +95,10 @@ class _Numbered(dict):
 class WordTokenizer:
     """Token ids of texts, with the ids of words that were seen before remembered.
 
-    Valid for tokenizers that split at white space and between a letter and the ASCII
-    punctuation after it before they do anything else, and that take a run of small
-    letters a to z as it is.  A text's ids are then those of its words, and ``word.`` has
-    the ids of ``word`` and of ``.``.
+    Valid for byte-level tokenizers that split at white space and between a letter and
+    the ASCII punctuation after it before they do anything else, and that change nothing
+    about a run of small composed letters.  A text's ids are then those of its words, and
+    ``word.`` has the ids of ``word`` and of ``.``.
     """
 
     _LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)?", re.S)
@@ -103,8 +118,9 @@ class WordTokenizer:
     def _part_ids(self, part: str) -> list[int]:
         ids = self.parts.get(part)
         if ids is None:
-            if part.isascii() and part.isalpha():
-                ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+            if part.isalpha() and is_normalized("NFC", part):
+                in_bytes = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = [token.id for token in self.tokenizer.model.tokenize(in_bytes)]
             else:
                 ids = self.tokenizer.encode(part, add_special_tokens=False).ids
             self.parts[part] = ids
@@ -112,8 +128,8 @@ class WordTokenizer:
 
     def _word_ids(self, word: str) -> list[int]:
         found = self._LETTERS_FIRST.fullmatch(word)
-        # The small letter of a capital sigma depends on its place in the word.
-        if not found or "\u03a3" in word:
+        # Capital sigma and dotted capital I have no single small letter.
+        if not found or "\u03a3" in word or "\u0130" in word:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         letters, rest = found.groups()
         return self._part_ids(letters.lower()) + (self._part_ids(rest) if rest else [])
