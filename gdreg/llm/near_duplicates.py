@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gdreg.llm.columns import stored
@@ -23,6 +23,8 @@ from gdreg.llm.text_batches import distinct, pieces
 
 #: Two documents with a similarity of 0.8 share no band once in 200,000 times.
 BANDS, ROWS = 40, 6
+#: Pairs still apart, for each row in a bucket, that are few enough to compare them all.
+PAIRS_PER_ROW = 8
 _RING_BITS = 20
 _SEED = 42
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,36 +94,60 @@ class Sketcher:
         self.bands, self.rows = bands, rows
         self.factors = random.integers(1, 1 << 63, (bands, rows), dtype=np.uint64) | np.uint64(1)
 
-    def bands_of(self, shingles: np.ndarray) -> np.ndarray:
+    def sketch(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """One hash for each band, and the lowest byte of every coordinate."""
         places = distinct((shingles * _ODD) >> np.uint64(64 - _RING_BITS))
         chunks = [self.turned[places[i : i + _CHUNK]].min(axis=0) for i in range(0, len(places), _CHUNK)]
-        signature = np.minimum.reduce(chunks).astype(np.uint64).reshape(self.bands, self.rows)
-        return mixed((signature * self.factors).sum(axis=1) + np.arange(self.bands, dtype=np.uint64)).view(np.int64)
+        signature = np.minimum.reduce(chunks)
+        rows = signature.astype(np.uint64).reshape(self.bands, self.rows) * self.factors
+        bands = mixed(rows.sum(axis=1) + np.arange(self.bands, dtype=np.uint64)).view(np.int64)
+        return bands, signature.astype(np.uint8).tobytes()
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Replace ``text`` by the size of its shingle set, a 128-bit id of the set, and its bands."""
-    kind = pa.struct([("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    """Replace ``text`` by the size of its shingle set, a 128-bit id of the set, and its sketch."""
+    names = ["n", "set_a", "set_b", "bands", "signature"]
 
-    @F.arrow_udf("n long, set_a long, set_b long, bands array<long>")
+    @F.arrow_udf("n long, set_a long, set_b long, bands array<long>, signature binary")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sketcher, letters = Sketcher(), _letters()
         for texts in batches:
-            n, ids, bands, ends = [], [], [np.empty(0, np.int64)], [0]
+            n, ids, bands, ends, signatures = [], [], [np.empty(0, np.int64)], [0], []
             for piece in pieces(texts):
                 for shingles in shingle_sets(piece, size, letters):
                     n.append(len(shingles))
                     ids.append((mixed(shingles).sum(), mixed(shingles ^ _ODD).sum()))
-                    if len(shingles):
-                        bands.append(sketcher.bands_of(shingles))
-                    ends.append(ends[-1] + BANDS * bool(len(shingles)))
+                    found, signature = sketcher.sketch(shingles) if len(shingles) else (bands[0], b"")
+                    bands.append(found)
+                    signatures.append(signature)
+                    ends.append(ends[-1] + len(found))
             pair = np.array(ids, np.uint64).reshape(-1, 2).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(bands)))
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), lists], fields=list(kind))
+            columns = [pa.array(n, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), lists, pa.array(signatures, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, names)
 
     return docs.withColumn("found", sketched("text")).select("key", "found.*")
 
 
+def promising(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures do not rule out a similarity of ``percent`` hundredths.
+
+    The share of equal coordinates estimates the similarity; a pair goes only when it
+    lies more than six standard deviations too low.
+    """
+    length, share = BANDS * ROWS, percent / 100
+    least = length * share - 6 * (length * share * (1 - share)) ** 0.5
+
+    @F.arrow_udf("boolean")
+    def near(left: pa.Array, right: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, length) for side in (left, right))
+        return pa.array((x == y).sum(axis=1) >= least)
+
+    left = signatures.select(F.col("key").alias("a"), F.col("signature").alias("signature_a"))
+    right = signatures.select(F.col("key").alias("b"), F.col("signature").alias("signature_b"))
+    return pairs.join(left, "a").join(right, "b").where(near("signature_a", "signature_b")).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are at least ``percent`` hundredths alike."""
 
@@ -143,49 +169,57 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b")
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
+def _sizes_allow(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be so similar at all."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * percent
+
+
+def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     """In every bucket, the set that meets most others against all that are still apart from it."""
-    pivots = members.groupBy("band").agg(F.max(F.struct("degree", "key", "root")).alias("pivot"))
-    met = members.join(pivots, "band").where(F.col("root") != F.col("pivot.root"))
+    pivots = members.groupBy("band").agg(F.max(F.struct("degree", "key", "root", "n")).alias("pivot"))
+    met = members.join(pivots, "band").where((F.col("root") != F.col("pivot.root")) & _sizes_allow("n", "pivot.n", percent))
     return met.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
 
 
-def _remaining_pairs(members: DataFrame, counts: DataFrame) -> DataFrame:
+def _remaining_pairs(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket that are still apart; sets outside its largest component lead."""
-    largest = counts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
+    largest = counts.groupBy("band").agg(F.max(F.struct("held", "root"))["root"].alias("largest"))
     rows = members.join(largest, "band")
-    few = rows.where(F.col("root") != F.col("largest")).select("band", F.col("key").alias("a"), F.col("root").alias("root_a"))
-    met = few.join(rows, "band").where(F.col("root") != F.col("root_a"))
+    few = rows.where(F.col("root") != F.col("largest"))
+    few = few.select("band", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+    met = few.join(rows, "band").where((F.col("root") != F.col("root_a")) & _sizes_allow("n", "n_a", percent))
     return met.where((F.col("root") == F.col("largest")) | (F.col("a") < F.col("key"))).select("a", F.col("key").alias("b"))
 
 
-def linked_roots(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+def linked_roots(members: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components (``node``, ``root``) of similar sets that share a bucket; none without links.
 
-    ``members`` has one row (``band``, ``key``) for each set in a bucket.  Comparing all
-    pairs of a bucket would grow with its square.  Instead every bucket compares one
-    pivot with the others: the set that meets most sets in all its buckets, so rather
-    the original of a family than one of its copies.  What is connected then needs no
-    further comparison.  Once few pairs are apart, no more than there are rows, all of
-    them are compared; until then each round takes another pivot.
+    ``members`` has one row (``band``, ``key``, ``n``) for each set in a bucket.  Comparing
+    all pairs of a bucket would grow with its square.  Instead every bucket compares one
+    pivot with the others: the set that meets most sets in all its buckets, so rather the
+    original of a family than one of its copies.  What is connected then needs no further
+    comparison.  Once the pairs still apart are few for the number of rows, all of them
+    are compared; until then each round takes another pivot.
     """
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
-    degrees = members.join(sizes, "band").groupBy("key").agg(F.sum("n").alias("degree"))
+    crowds = members.groupBy("band").agg(F.count("*").alias("held"))
+    degrees = members.join(crowds, "band").groupBy("key").agg(F.sum("held").alias("degree"))
     members = stored(members.join(degrees, "key").withColumn("root", F.col("key")), "bucket-members")
     total, links, tested, roots = members.count(), None, None, None
     while True:
-        counts = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-        by_band = counts.groupBy("band").agg(F.sum("n").cast("double").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("same"))
-        apart = by_band.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2).first()[0] or 0
+        counts = members.groupBy("band", "root").agg(F.count("*").cast("double").alias("held"))
+        by_band = counts.groupBy("band").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("same"))
+        apart = by_band.agg(F.sum(F.col("all") * F.col("all") - F.col("same")) / 2).first()[0] or 0
         if apart == 0:
             return roots
-        last = apart <= total
-        pairs = (_remaining_pairs(members, counts) if last else _pivot_pairs(members)).select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        ).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+        last = apart <= PAIRS_PER_ROW * total
+        pairs = _remaining_pairs(members, counts, percent) if last else _pivot_pairs(members, percent)
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "bucket-pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = stored(confirmed(pairs, texts, size, percent), "confirmed-links")
+        near = stored(promising(pairs, signatures, percent), "candidate-pairs")
+        found = stored(confirmed(near, texts, size, percent), "confirmed-links")
         links = found if links is None else links.union(found)
         roots = connected_components(links)
         if last:
@@ -214,19 +248,20 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key
     # Equal sets are one class from here on, so exact copies cost nothing more.
     same_set = ["set_a", "set_b", "n"]
     classes = sketches.where((F.col("n") > 0) & F.col("key").isNotNull()).groupBy(*same_set).agg(
-        F.min("key").alias("class_key"), F.first("bands").alias("bands")
+        F.min("key").alias("class_key"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )
     classes = stored(classes, "classes")
-    buckets = classes.select(F.col("class_key").alias("key"), F.explode("bands").alias("band"))
+    buckets = classes.select(F.col("class_key").alias("key"), "n", F.explode("bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1).select("band")
     members = stored(buckets.join(crowded, "band", "left_semi"), "buckets")
     texts = stored(rows.join(members.select("key").distinct(), "key", "left_semi"), "candidate-texts")
-    roots = linked_roots(members, texts, size, percent)
+    signatures = classes.select(F.col("class_key").alias("key"), "signature")
+    roots = linked_roots(members, signatures, texts, size, percent)
     groups = classes.select(*same_set, "class_key")
     if roots is not None:
         groups = groups.join(roots, groups["class_key"] == roots["node"], "left")
         groups = groups.select(*same_set, F.coalesce("root", "class_key").alias("class_key"))
-    found = sketches.drop("bands").join(groups, same_set, "left")
+    found = sketches.drop("bands", "signature").join(groups, same_set, "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("class_key", "key"))
     return found.select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
