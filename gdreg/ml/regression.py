@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import keyword_only
+from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, VectorUDT
@@ -55,7 +56,7 @@ from gdreg.operators.descent import (
     to_original,
 )
 from gdreg.operators.gradient import PassOracle, block_sums, sql_sums
-from gdreg.operators.moments import Moments, moment_aggregates, moments_from_rows
+from gdreg.operators.moments import Moments, common_length, moment_aggregates, moments_from_rows
 
 GRAM_MAX_FEATURES = 16
 SQL_MAX_FEATURES = 64
@@ -258,10 +259,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         d = self.getNumFeatures()
         if d > 0:
             return d
-        row = arr_df.where(F.col("features").isNotNull()).select(F.size("features").alias("d")).first()
-        if row is None:
-            raise ValueError("no rows with a feature vector to fit")
-        return int(row["d"])
+        return common_length(arr_df, "features")
 
     # -- fitting ------------------------------------------------------------
 
@@ -362,7 +360,8 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         else:
             staged = rows.select("batch_id", "features", "label")
         if k > 1:
-            staged = staged.repartition("batch_id").sortWithinPartitions("batch_id")
+            # Every task keeps its share of every batch, so each update runs on all of them.
+            staged = staged.sortWithinPartitions("batch_id")
         cached = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             diag = self._diagonal_moments(cached, d, k, solver)
@@ -511,7 +510,9 @@ class _CheckpointState:
     def _read_all(self, pattern):
         try:
             rows = self.spark.read.text(f"{self.root}/{pattern}").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return [json.loads(r["value"]) for r in rows]
 

@@ -117,16 +117,27 @@ def merge_moments(m: Moments, axis: int = -1) -> Moments:
     return Moments(n, mean, cov)
 
 
+def common_length(df: DataFrame, features_col: str) -> int:
+    """The length of all feature vectors; raises when they differ or there are none."""
+    size = F.when(F.col(features_col).isNotNull(), F.size(features_col))
+    low, high = df.agg(F.min(size), F.max(size)).first()
+    if low is None:
+        raise ValueError("no rows with a feature vector")
+    if low != high:
+        raise ValueError(f"feature vectors have {low} to {high} elements; state the number of features to use")
+    return int(low)
+
+
 def feature_stats(df: DataFrame, features_col: str = "features", label_col: str | None = "label",
                   d: int | None = None) -> DataFrame:
     """Per-feature ``n, mean, stddev`` (sample), ``min``, ``max`` in one pass.
 
     One output row per feature position (``x0``, ``x1``, ...) and, when
     ``label_col`` is given, one for the label.  ``d`` defaults to the length
-    of the first feature vector.
+    that all feature vectors share.
     """
     if d is None:
-        d = df.select(F.size(features_col).alias("d")).where(F.col("d") >= 0).first()["d"]
+        d = common_length(df, features_col)
     cols = [(f"x{j}", F.get(F.col(features_col), j).cast("double")) for j in range(d)]
     if label_col:
         cols.append(("label", F.col(label_col).cast("double")))

@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,7 @@ from gdreg.functions.dates import utc_day
 from gdreg.functions.validation import observation_status, valid_label, valid_vector
 from gdreg.operators.scoring import dot, registry_dot, request_status
 from gdreg.sources.models import StoredModel
+from gdreg.sources.tables import earliest_copy
 
 D = 3
 VARIABLES = ["x0", "x1", "x2", "label"]
@@ -74,16 +76,31 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def first_arrivals(batch: DataFrame, batch_id: int, key: str, arrived: str, path: str) -> DataFrame:
+    """The earliest copy of each key in ``batch`` that no earlier batch has written to ``path``.
+
+    Only batches before ``batch_id`` count, so repeating a batch gives the same rows.
+    """
+    first = earliest_copy(batch, key, arrived)
+    try:
+        done = batch.sparkSession.read.parquet(path).where(F.col("batch_id") < batch_id).select(key)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return first
+    return first.join(done, key, "left_anti")
+
+
 def validate_observations_stream(spark: SparkSession, source: str, out_dir: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Route each new observation once to ``route=train`` or ``route=quarantine``."""
-    stream = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["obs_id"])
+    stream = read_stream(spark, source, max_files_per_trigger)
     judged = stream.withColumn("status", observation_status("features", "label", D)).withColumn(
         "route", F.when(F.col("status") == "ok", F.lit("train")).otherwise(F.lit("quarantine")))
     tables = f"{out_dir}/tables"
 
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{tables}/batch_id={batch_id}")
+        first_arrivals(batch, batch_id, "obs_id", "loaded_at", tables).write.mode("overwrite").partitionBy("route").parquet(f"{tables}/batch_id={batch_id}")
 
     _run(judged.writeStream.foreachBatch(write), out_dir, "validate")
     return spark.read.parquet(tables).select("obs_id", "status")
@@ -144,16 +161,21 @@ def score_requests_stream(spark: SparkSession, source: str, out_dir: str, models
     intercept``), typically ``sources.models.model_lookup`` which broadcasts
     it after a size check.
     """
-    stream = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["req_id"])
+    stream = read_stream(spark, source, max_files_per_trigger)
     joined = stream.join(models.withColumnRenamed("model_id", "_mid"),
                          F.col("model_id") == F.col("_mid"), "left")
     status = request_status(F.col("features"), F.col("num_features"), F.col("_mid").isNotNull())
     pred = registry_dot(F.col("features"), F.col("coefficients"), F.col("intercept"))
-    scored = joined.select("req_id", "model_id", F.when(status == "ok", pred).alias("prediction"),
+    scored = joined.select("req_id", "received_at", "model_id", F.when(status == "ok", pred).alias("prediction"),
                            status.alias("status"))
     path = f"{out_dir}/scored"
-    _run(scored.writeStream.format("parquet").option("path", path).outputMode("append"), out_dir, "score")
-    return spark.read.parquet(path)
+
+    def write(batch: DataFrame, batch_id: int):
+        fresh = first_arrivals(batch, batch_id, "req_id", "received_at", path).drop("received_at")
+        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    _run(scored.writeStream.foreachBatch(write), out_dir, "score")
+    return spark.read.parquet(path).select("req_id", "model_id", "prediction", "status")
 
 
 def online_mini_batch_fit_stream(spark: SparkSession, source: str, out_dir: str, step: float = 0.5,
@@ -174,7 +196,9 @@ def online_mini_batch_fit_stream(spark: SparkSession, source: str, out_dir: str,
         try:
             snaps = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
             row = snaps.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             row = []
         if not row:
             return np.zeros(D), 0.0

@@ -139,3 +139,13 @@ def test_scoring_invalid_rows(spark):
     assert m.copy({m.handleInvalid: "skip"}).transform(df).count() == 1
     kept = m.copy({m.handleInvalid: "keep"}).transform(df).orderBy("id").collect()
     assert [r.prediction for r in kept] == [3.5, None, None]
+
+
+@pytest.mark.parametrize("short_first", [True, False])
+def test_differing_vector_lengths_are_refused(spark, short_first):
+    rows = [([float(i), 1.0, i * 0.5], float(i)) for i in range(49)]
+    rows.insert(0 if short_first else 49, ([1.0, 2.0], 1.0))
+    df = spark.createDataFrame(rows, "features array<double>, label double").coalesce(1)
+    with pytest.raises(ValueError, match="2 to 3 elements"):
+        GDRegression(handleInvalid="skip").fit(df)
+    assert GDRegression(handleInvalid="skip", numFeatures=3).fit(df).numFeatures == 3

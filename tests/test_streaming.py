@@ -93,3 +93,15 @@ def test_online_fit_takes_one_step_per_batch(spark, sf001, scratch_dir):
     got = jobs.online_mini_batch_fit_stream(spark, src, out, max_files_per_trigger=1).collect()
     assert [r["batch_id"] for r in got] == [0, 1, 2, 3]
     assert all(np.isfinite(r["w0"]) for r in got)
+
+
+def test_validation_judges_the_first_arrival(spark, scratch_dir):
+    rows = [(i, [1.0, 2.0, 3.0], 1.0 if late == i % 2 else None, f"2026-01-0{1 + late} 00:00:00") for i in range(40) for late in (1, 0)]
+    df = spark.createDataFrame(rows, "obs_id long, features array<double>, label double, day string")
+    df = df.select("obs_id", "features", "label", F.to_timestamp("day").alias("loaded_at"))
+    source = f"{scratch_dir}/in"
+    df.coalesce(1).write.parquet(source)
+    found = jobs.validate_observations_stream(spark, source, f"{scratch_dir}/out").collect()
+    assert {r.obs_id: r.status == "ok" for r in found} == {i: i % 2 == 0 for i in range(40)}
+    df.coalesce(1).write.mode("append").parquet(source)
+    assert jobs.validate_observations_stream(spark, source, f"{scratch_dir}/out").count() == 40
