@@ -23,8 +23,10 @@ from gdreg.llm.text_batches import distinct, pieces
 
 #: Two documents with a similarity of 0.8 share no band once in 200,000 times.
 BANDS, ROWS = 40, 6
-#: Pairs still apart, for each row in a bucket, that are few enough to compare them all.
+#: Pairs still apart, for each row in a bucket, that are few enough to list them all.
 PAIRS_PER_ROW = 8
+#: About so many sets, and shingles in them, make a block of a crowded bucket.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 250_000
 _RING_BITS = 20
 _SEED = 42
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -174,60 +176,101 @@ def _sizes_allow(one: str, other: str, percent: int) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
 
-def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """In every bucket, the set that meets most others against all that are still apart from it."""
-    pivots = members.groupBy("band").agg(F.max(F.struct("degree", "key", "root", "n")).alias("pivot"))
-    met = members.join(pivots, "band").where((F.col("root") != F.col("pivot.root")) & _sizes_allow("n", "pivot.n", percent))
-    return met.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
+def _pivot_pairs(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Every set of a bucket (``a``) with the bucket's pivot (``b``)."""
+    met = members.join(pivots, "band").where((F.col("key") != F.col("pivot.key")) & _sizes_allow("n", "pivot.n", percent))
+    return met.select(F.col("key").alias("a"), F.col("pivot.key").alias("b")).distinct()
 
 
-def _remaining_pairs(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that are still apart; sets outside its largest component lead."""
-    largest = counts.groupBy("band").agg(F.max(F.struct("held", "root"))["root"].alias("largest"))
-    rows = members.join(largest, "band")
-    few = rows.where(F.col("root") != F.col("largest"))
-    few = few.select("band", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that are still apart; sets outside its largest family lead."""
+    few = rows.where("leads").select("band", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
     met = few.join(rows, "band").where((F.col("root") != F.col("root_a")) & _sizes_allow("n", "n_a", percent))
-    return met.where((F.col("root") == F.col("largest")) | (F.col("a") < F.col("key"))).select("a", F.col("key").alias("b"))
+    return met.where(~F.col("leads") | (F.col("a") < F.col("key"))).select("a", F.col("key").alias("b")).distinct()
 
 
-def linked_roots(members: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Components (``node``, ``root``) of similar sets that share a bucket; none without links.
+def alike_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) are at least ``percent`` hundredths alike.
 
-    ``members`` has one row (``band``, ``key``, ``n``) for each set in a bucket.  Comparing
-    all pairs of a bucket would grow with its square.  Instead every bucket compares one
-    pivot with the others: the set that meets most sets in all its buckets, so rather the
-    original of a family than one of its copies.  What is connected then needs no further
-    comparison.  Once the pairs still apart are few for the number of rows, all of them
-    are compared; until then each round takes another pivot.
+    Shared elements are counted for all pairs at once, by products of 0/1 matrices over
+    a slice of the elements at a time.
     """
-    crowds = members.groupBy("band").agg(F.count("*").alias("held"))
-    degrees = members.join(crowds, "band").groupBy("key").agg(F.sum("held").alias("degree"))
-    members = stored(members.join(degrees, "key").withColumn("root", F.col("key")), "bucket-members")
-    total, links, tested, roots = members.count(), None, None, None
-    while True:
-        counts = members.groupBy("band", "root").agg(F.count("*").cast("double").alias("held"))
-        by_band = counts.groupBy("band").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("same"))
-        apart = by_band.agg(F.sum(F.col("all") * F.col("all") - F.col("same")) / 2).first()[0] or 0
-        if apart == 0:
-            return roots
-        last = apart <= PAIRS_PER_ROW * total
-        pairs = _remaining_pairs(members, counts, percent) if last else _pivot_pairs(members, percent)
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "bucket-pairs")
-        tested = pairs if tested is None else tested.union(pairs)
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]), len(sets)) for sets in (left, right)]
+    both = np.intersect1d(distinct(sides[0][0]), distinct(sides[1][0]), assume_unique=True)
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, len(both), _CHUNK):
+        slice_ = both[start : start + _CHUNK]
+        holds = []
+        for values, owners, count in sides:
+            at = np.minimum(np.searchsorted(slice_, values), len(slice_) - 1)
+            found = slice_[at] == values
+            matrix = np.zeros((count, len(slice_)), np.float32)
+            matrix[owners[found], at[found]] = 1
+            holds.append(matrix)
+        shared += holds[0] @ holds[1].T
+    total = np.add.outer([len(x) for x in left], [len(x) for x in right])
+    return 100 * shared >= percent * (total - shared)
+
+
+def _block_links(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between sets of crowded buckets that are still apart, found block by block.
+
+    A bucket is cut into blocks of bounded size.  Pairs are compared inside a task and
+    only links leave it: for each set, one to every family it is linked with.
+    """
+
+    @F.arrow_udf("array<struct<i int, j int>>")
+    def links(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        letters = _letters()
+        for pair in batches:
+            found = []
+            for left, right in zip(*pair):
+                sets = [list(shingle_sets(side.values.field("text"), size, letters)) for side in (left, right)]
+                families = [side.values.field("family").to_numpy() for side in (left, right)]
+                i, j = np.nonzero(alike_sets(*sets, percent) & (families[0][:, None] != families[1][None, :]))
+                _, one = np.unique(np.stack([i, families[1][j]]), axis=1, return_index=True)
+                found.append([{"i": int(x), "j": int(y)} for x, y in zip(i[one], j[one])])
+            yield pa.array(found, pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())])))
+
+    held = rows.join(texts, "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    member = F.struct("key", F.xxhash64("root").alias("family"), "leads", "text")
+    blocks = stored(held.groupBy("band", "block").agg(F.collect_list(member).alias("sets")), "bucket-blocks")
+    few = blocks.select("band", F.filter("sets", lambda x: x["leads"]).alias("few")).where(F.size("few") > 0)
+    found = few.join(blocks, "band").withColumn("link", F.explode(links("few", "sets")))
+    return found.select(F.get("few", F.col("link.i"))["key"].alias("a"), F.get("sets", F.col("link.j"))["key"].alias("b"))
+
+
+def find_links(members: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets sharing a bucket.
+
+    ``members`` has one row (``band``, ``key``, ``n``, ``degree``) for each set in a bucket.
+    First every bucket compares one pivot with the others: the set that meets most sets in
+    all its buckets, so rather the original of a family than one of its copies.  Sets
+    linked with the same pivot are a family and need no further comparison.  Where few
+    pairs for the number of rows are still apart, they are compared one by one, and in
+    crowded buckets block by block.
+    """
+
+    def linked(pairs: DataFrame) -> DataFrame:
         near = stored(promising(pairs, signatures, percent), "candidate-pairs")
-        found = stored(confirmed(near, texts, size, percent), "confirmed-links")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        if last:
-            return roots
-        pivots = members.groupBy("band").agg(F.max(F.struct("degree", "key"))["key"].alias("key"))
-        rest = members.join(pivots, ["band", "key"], "left_anti").drop("root")
-        rest = rest.join(roots, rest["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key")).drop("node")
-        members = stored(rest, "bucket-members")
+        return stored(confirmed(near, texts, size, percent), "confirmed-links")
+
+    pivots = members.groupBy("band").agg(F.max(F.struct("degree", "key", "n")).alias("pivot"))
+    links = linked(_pivot_pairs(members, pivots, percent))
+    families = links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("root"))
+    rest = members.join(pivots, "band").where(F.col("key") != F.col("pivot.key")).select("band", "key", "n")
+    rest = rest.join(families, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    counts = rest.groupBy("band", "root").agg(F.count("*").cast("double").alias("held"), F.sum("n").alias("n"))
+    bands = counts.groupBy("band").agg(
+        F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("same"),
+        F.sum("n").alias("shingles"), F.max(F.struct("held", "root"))["root"].alias("largest"),
+    ).where(F.col("all") * F.col("all") > F.col("same"))
+    blocks = F.ceil(F.greatest(F.col("all") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES))
+    crowded = F.col("all") * F.col("all") - F.col("same") > 2 * PAIRS_PER_ROW * F.col("all")
+    bands = bands.select("band", "largest", blocks.alias("blocks"), crowded.alias("crowded"))
+    rest = stored(rest.join(bands, "band").withColumn("leads", F.col("root") != F.col("largest")).drop("largest"), "bucket-members")
+    links = links.union(linked(_remaining_pairs(rest.where(~F.col("crowded")), percent)))
+    return links.union(_block_links(rest.where("crowded"), texts, size, percent))
 
 
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,15 +295,14 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key
     )
     classes = stored(classes, "classes")
     buckets = classes.select(F.col("class_key").alias("key"), "n", F.explode("bands").alias("band"))
-    crowded = buckets.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1).select("band")
-    members = stored(buckets.join(crowded, "band", "left_semi"), "buckets")
-    texts = stored(rows.join(members.select("key").distinct(), "key", "left_semi"), "candidate-texts")
+    crowds = buckets.groupBy("band").agg(F.count("*").alias("held")).where(F.col("held") > 1)
+    met = stored(buckets.join(crowds, "band"), "buckets")
+    degrees = stored(met.groupBy("key").agg(F.sum("held").alias("degree")), "degrees")
+    texts = stored(rows.join(degrees, "key", "left_semi"), "candidate-texts")
     signatures = classes.select(F.col("class_key").alias("key"), "signature")
-    roots = linked_roots(members, signatures, texts, size, percent)
-    groups = classes.select(*same_set, "class_key")
-    if roots is not None:
-        groups = groups.join(roots, groups["class_key"] == roots["node"], "left")
-        groups = groups.select(*same_set, F.coalesce("root", "class_key").alias("class_key"))
+    roots = connected_components(find_links(met.drop("held").join(degrees, "key"), signatures, texts, size, percent))
+    groups = classes.select(*same_set, "class_key").join(roots, F.col("class_key") == F.col("node"), "left")
+    groups = groups.select(*same_set, F.coalesce("root", "class_key").alias("class_key"))
     found = sketches.drop("bands", "signature").join(groups, same_set, "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("class_key", "key"))
     return found.select(

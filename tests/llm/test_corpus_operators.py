@@ -96,8 +96,14 @@ def test_later_copy_of_a_passage_goes(docs):
     assert rows[texts.index("second\n" + PASSAGE)].text == "second"
 
 
-def test_near_duplicates_equal_all_pairs(docs):
-    texts = made_up_texts()
+@pytest.mark.parametrize("pairs_per_row", [near_duplicates.PAIRS_PER_ROW, 0])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, pairs_per_row):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", pairs_per_row)  # 0: compare in blocks
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    # Texts that drift apart word by word: only neighbours are alike, so no pivot meets them all.
+    words = [f"word{i}" for i in range(120)]
+    texts = made_up_texts() + [" ".join([f"new{i}" for i in range(k)] + words[k:]) for k in range(0, 120, 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = [frozenset(zip(w, w[1:])) or frozenset([tuple(w)] if w else []) for w in ((t or "").lower().split() for t in texts)]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
