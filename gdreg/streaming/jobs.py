@@ -6,26 +6,26 @@ progress and state under ``{out_dir}/checkpoint`` and writes its results
 under ``out_dir``.  Restarting with the same ``out_dir`` resumes from the
 last committed micro-batch: nothing is lost or counted twice.
 
-* Each key counts once, from its first arrival: ``dropDuplicates`` keeps
-  every key seen in the state store, so a copy is dropped however late it
-  comes (use the RocksDB state store provider for large key sets).
-* Aggregates (moments, daily metrics, gradient sums) are stateful streaming
-  aggregations; each micro-batch writes a complete snapshot to its own
-  ``batch_id=N`` folder, so re-running a batch after a failure rewrites the
-  same folder and the newest snapshot is the current result.
-* Row outputs are appended exactly once, by the file sink's commit log or by
-  ``foreachBatch`` writes keyed by the micro-batch id.
+* Each key counts once, from its first arrival.  Within a micro-batch the copy
+  that arrived first is taken; the keys of earlier micro-batches are kept in a
+  table, so a copy is dropped however late it comes.
+* Aggregates (moments, daily metrics, gradient sums) are kept as one partial
+  result for each micro-batch; the current result adds them up.
+* Every micro-batch writes to its own ``batch_id=N`` folders, so running it
+  again after a failure replaces what it wrote.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from gdreg.functions.dates import utc_day
 from gdreg.functions.validation import observation_status, valid_label, valid_vector
@@ -60,19 +60,6 @@ def _valid_dense(stream: DataFrame) -> DataFrame:
         "*", *[F.get("features", j).alias(f"x{j}") for j in range(D)])
 
 
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int):
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by a streaming aggregate."""
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-
 # ---------------------------------------------------------------------------
 
 
@@ -106,51 +93,78 @@ def validate_observations_stream(spark: SparkSession, source: str, out_dir: str,
     return spark.read.parquet(tables).select("obs_id", "status")
 
 
+def _run_on_new_observations(stream: DataFrame, out_dir: str, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Call ``handle(rows, batch_id)`` with the first arrivals of every micro-batch."""
+    seen = f"{out_dir}/{name}_ids"
+
+    def write(batch: DataFrame, batch_id: int):
+        fresh = first_arrivals(batch, batch_id, "obs_id", "loaded_at", seen).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(fresh, batch_id)
+            fresh.select("obs_id").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    _run(stream.writeStream.foreachBatch(write), out_dir, name)
+
+
+def _partial_results(stream: DataFrame, out_dir: str, name: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``aggregate`` of the valid new observations of every micro-batch so far."""
+    path = f"{out_dir}/{name}"
+
+    def write(rows: DataFrame, batch_id: int):
+        aggregate(_valid_dense(rows)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    _run_on_new_observations(stream, out_dir, name, write)
+    return stream.sparkSession.read.parquet(path)
+
+
 def feature_stats_stream(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running n, mean and sample stddev of each feature and the label."""
-    rows = _valid_dense(read_stream(spark, source, max_files_per_trigger).dropDuplicates(["obs_id"]))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for v in VARIABLES:
-        aggs += [F.avg(v).alias(f"{v}_mean"), F.stddev_samp(v).alias(f"{v}_sd")]
-    running = rows.agg(*aggs)
-    path = f"{out_dir}/stats"
-    _run(running.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path)), out_dir, "stats")
-    wide = latest_snapshot(spark, path)
-    structs = [F.struct(F.lit(v).alias("term"), F.col("n").alias("n"), F.col(f"{v}_mean").alias("mean"),
-                        F.when(F.col("n") >= 2, F.col(f"{v}_sd")).alias("stddev")) for v in VARIABLES]
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    def moments(rows: DataFrame) -> DataFrame:
+        terms = F.array(*[F.struct(F.lit(v).alias("term"), F.col(v).cast("double").alias("value")) for v in VARIABLES])
+        return rows.select(F.inline(terms)).groupBy("term").agg(
+            F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+
+    parts = _partial_results(read_stream(spark, source, max_files_per_trigger), out_dir, "stats", moments)
+    n, weighted, same_term = F.sum("n"), F.sum(F.col("n") * F.col("mean")), Window.partitionBy("term")
+    # Squared deviations from the overall mean: within each part, and of the parts' means.
+    parts = parts.withColumn("overall", F.try_divide(weighted.over(same_term), n.over(same_term)))
+    squares = F.sum(F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2)))
+    found = parts.groupBy("term").agg(n.alias("n"), F.try_divide(weighted, n).alias("mean"), F.when(n >= 2, F.sqrt(F.try_divide(squares, n - 1))).alias("stddev"))
+    terms = spark.createDataFrame([(v,) for v in VARIABLES], "term string")
+    return terms.join(found, "term", "left").select("term", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev")
 
 
 def metrics_per_day_stream(spark: SparkSession, source: str, out_dir: str, model: StoredModel,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily n, RMSE and MAE of ``model``; late rows update their day."""
-    rows = _valid_dense(read_stream(spark, source, max_files_per_trigger).dropDuplicates(["obs_id"]))
-    rows = rows.where(F.col("observed_at").isNotNull())
     e = dot(F.col("features"), model.coefficients, model.intercept) - F.col("label")
-    daily = rows.groupBy(utc_day("observed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.sum(F.abs(e)).alias("sae"))
-    path = f"{out_dir}/daily"
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path)), out_dir, "daily")
-    return latest_snapshot(spark, path).select(
-        "day", "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), (F.col("sae") / F.col("n")).alias("mae"))
+
+    def errors(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("observed_at").isNotNull()).groupBy(utc_day("observed_at").alias("day")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.sum(F.abs(e)).alias("sae"))
+
+    parts = _partial_results(read_stream(spark, source, max_files_per_trigger), out_dir, "daily", errors)
+    n = F.sum("n")
+    return parts.groupBy("day").agg(n.alias("n"), F.sqrt(F.sum("sse") / n).alias("rmse"), (F.sum("sae") / n).alias("mae"))
 
 
 def gradient_at_model_stream(spark: SparkSession, source: str, out_dir: str, model: StoredModel,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running loss and gradient of ``model`` over the valid rows seen so far."""
-    rows = _valid_dense(read_stream(spark, source, max_files_per_trigger).dropDuplicates(["obs_id"]))
     r = dot(F.col("features"), model.coefficients, model.intercept) - F.col("label")
     xs = [F.col(f"x{j}") for j in range(D)] + [F.lit(1.0)]
-    sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("sq"),
-                    *[F.sum(r * x).alias(f"s{j}") for j, x in enumerate(xs)])
-    path = f"{out_dir}/gradient"
-    _run(sums.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path)), out_dir, "gradient")
-    snap = latest_snapshot(spark, path)
-    structs = [F.struct(F.lit(t).alias("term"), (F.col(f"s{j}") / F.col("n")).alias("gradient"))
-               for j, t in enumerate(TERMS)]
-    return snap.select((F.col("sq") / (F.lit(2.0) * F.col("n"))).alias("loss"), "n",
-                       F.explode(F.array(*structs)).alias("g")).select("g.term", "g.gradient", "loss", "n")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("sq"), *[F.sum(r * x).alias(f"s{j}") for j, x in enumerate(xs)])
+
+    parts = _partial_results(read_stream(spark, source, max_files_per_trigger), out_dir, "gradient", sums)
+    total = parts.agg(*[F.sum(c).alias(c) for c in ("n", "sq", *[f"s{j}" for j in range(D + 1)])])
+    structs = [F.struct(F.lit(t).alias("term"), F.try_divide(f"s{j}", "n").alias("gradient")) for j, t in enumerate(TERMS)]
+    return total.select(F.try_divide(F.col("sq"), F.lit(2.0) * F.col("n")).alias("loss"), "n",
+                        F.inline(F.array(*structs))).select("term", "gradient", "loss", "n")
 
 
 def score_requests_stream(spark: SparkSession, source: str, out_dir: str, models: DataFrame,
@@ -189,7 +203,7 @@ def online_mini_batch_fit_stream(spark: SparkSession, source: str, out_dir: str,
     after every batch is written to ``models/batch_id=N``; a restarted query
     continues from the last one.
     """
-    rows = _valid_dense(read_stream(spark, source, max_files_per_trigger).dropDuplicates(["obs_id"]))
+    stream = read_stream(spark, source, max_files_per_trigger)
     path = f"{out_dir}/models"
 
     def previous(batch_id: int):
@@ -210,7 +224,7 @@ def online_mini_batch_fit_stream(spark: SparkSession, source: str, out_dir: str,
         r = sum((x * F.lit(float(w[j])) for j, x in enumerate(xs)), F.lit(b)) - F.col("label")
         norm = sum((x * x for x in xs), F.lit(1.0))
         rn = r / norm
-        got = batch.agg(F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("mse"), F.avg(rn).alias("gb"),
+        got = _valid_dense(batch).agg(F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("mse"), F.avg(rn).alias("gb"),
                         *[F.avg(rn * x).alias(f"g{j}") for j, x in enumerate(xs)]).first()
         n = int(got["n"])
         if n:
@@ -221,7 +235,7 @@ def online_mini_batch_fit_stream(spark: SparkSession, source: str, out_dir: str,
             "n bigint, loss_before double, coefficients_json string, intercept double")
         out.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    _run(rows.writeStream.foreachBatch(update), out_dir, "online_fit")
+    _run_on_new_observations(stream, out_dir, "online_fit", update)
     snaps = spark.read.parquet(path)
     coef = F.from_json("coefficients_json", "array<double>")
     return snaps.select("batch_id", "n", "loss_before", *[F.get(coef, j).alias(f"w{j}") for j in range(D)],

@@ -68,7 +68,9 @@ def test_daily_metrics_and_gradient_streams(spark, sf001, scratch_dir):
         assert daily[day]["n"] == w["n"] and daily[day]["rmse"] == pytest.approx(w["rmse"], rel=1e-9)
     grad = {r["term"]: r for r in jobs.gradient_at_model_stream(spark, src, f"{scratch_dir}/g", model, 1).collect()}
     assert grad["w0"]["n"] == statistics.feature_stats(spark, sf001).first()["n"]
-    assert np.isfinite(grad["intercept"]["gradient"])
+    batch = evaluation.loss_gradient_at_models(spark, sf001).where(F.col("model_id") == model.model_id)
+    for r in batch.collect():
+        assert grad[r["term"]]["gradient"] == pytest.approx(r["gradient"], rel=1e-9)
 
 
 def test_scoring_stream_equals_batch_scoring(spark, sf001, scratch_dir):
@@ -105,3 +107,34 @@ def test_validation_judges_the_first_arrival(spark, scratch_dir):
     assert {r.obs_id: r.status == "ok" for r in found} == {i: i % 2 == 0 for i in range(40)}
     df.coalesce(1).write.mode("append").parquet(source)
     assert jobs.validate_observations_stream(spark, source, f"{scratch_dir}/out").count() == 40
+
+
+def test_aggregates_count_first_arrivals(spark, data_root, scratch_dir):
+    """Some observations change between loads; each counts as it first arrived, also after a restart."""
+    odd = f"{data_root}/odd"
+    parts = _chunks(spark, odd, "observations", "loaded_at", 2)
+    src = f"{scratch_dir}/src"
+    _arrive(parts[:1], src)
+    jobs.feature_stats_stream(spark, src, f"{scratch_dir}/stats")
+    _arrive(parts[1:], src)
+    got = {r["term"]: r for r in jobs.feature_stats_stream(spark, src, f"{scratch_dir}/stats").collect()}
+    model = current_model(spark, odd, 3)
+    grad = {r["term"]: r for r in jobs.gradient_at_model_stream(spark, src, f"{scratch_dir}/gradient", model).collect()}
+    daily = jobs.metrics_per_day_stream(spark, src, f"{scratch_dir}/daily", model).collect()
+    rows = spark.read.parquet(f"{odd}/observations.parquet").toPandas()
+    first = rows.sort_values("loaded_at", kind="stable").drop_duplicates("obs_id")
+    valid = [f is not None and len(f) == 3 and np.isfinite(np.array(f, float)).all() and np.isfinite(float("nan") if y is None else y)
+             for f, y in zip(first["features"], first["label"])]
+    first = first[valid]
+    x, y = np.stack(first["features"]).astype(float), first["label"].to_numpy(float)
+    error = x @ np.array(model.coefficients) + model.intercept - y
+    for j, term in enumerate(["x0", "x1", "x2", "label"]):
+        values = np.column_stack([x, y])[:, j]
+        assert got[term]["n"] == len(values)
+        assert got[term]["mean"] == pytest.approx(values.mean(), rel=1e-9)
+        assert got[term]["stddev"] == pytest.approx(values.std(ddof=1), rel=1e-9)
+    for j in range(3):
+        assert grad[f"w{j}"]["gradient"] == pytest.approx((error * x[:, j]).mean(), rel=1e-9)
+    dated = first["observed_at"].notna().to_numpy()
+    assert sum(r["n"] for r in daily) == dated.sum()
+    assert sum(r["n"] * r["mae"] for r in daily) == pytest.approx(np.abs(error[dated]).sum(), rel=1e-9)
