@@ -329,26 +329,20 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
 
     def _fit_moments(self, arr: DataFrame, valid, d: int, k: int, strict: bool) -> "GDRegressionModel":
         state = _CheckpointState.open(arr.sparkSession, self.getOrDefault(self.checkpointDir))
-        saved = state.load_moments() if state else None
-        if saved is not None:
-            moments = saved
-        else:
-            cols = [F.get(F.col("features"), j) for j in range(d)] + [F.col("label")]
-            # One pass checks every row and aggregates the valid ones.  Gating
-            # the inputs with ``when`` instead of filtering keeps the optimizer
-            # from copying the validity test (and whatever computes the
-            # features) below the projection.
-            gated = [F.when(valid, c) for c in cols]
-            extra = self._invalid_counts(d, valid) if strict else []
-            got = arr.groupBy("batch_id").agg(
-                *moment_aggregates(gated, F.count(F.when(valid, 1))), *extra
-            ).collect()
-            if strict:
-                totals = {"bad": sum(r["bad"] for r in got), "len": sum(r["len"] for r in got)}
-                self._raise_on_invalid(arr, d, valid, totals)
-            moments = _place_batches(got, d + 1, k)
-            if state:
-                state.save_moments(moments)
+        cols = [F.get(F.col("features"), j) for j in range(d)] + [F.col("label")]
+        # One pass checks every row and aggregates the valid ones.  Gating
+        # the inputs with ``when`` instead of filtering keeps the optimizer
+        # from copying the validity test (and whatever computes the
+        # features) below the projection.
+        gated = [F.when(valid, c) for c in cols]
+        extra = self._invalid_counts(d, valid) if strict else []
+        got = arr.groupBy("batch_id").agg(
+            *moment_aggregates(gated, F.count(F.when(valid, 1))), *extra
+        ).collect()
+        if strict:
+            totals = {"bad": sum(r["bad"] for r in got), "len": sum(r["len"] for r in got)}
+            self._raise_on_invalid(arr, d, valid, totals)
+        moments = _place_batches(got, d + 1, k)
         return self._run(moments, moments, d, "gram", None, state)
 
     def _fit_passes(self, rows: DataFrame, d: int, k: int, solver: str) -> "GDRegressionModel":
@@ -419,7 +413,11 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         else:
             oracle = make_oracle(shift, scale)
         w0, b0 = self._scaled_start(d, shift, scale)
-        start = state.load_progress(step, int(pooled.n[0])) if state else None
+        data = {"n": int(pooled.n[0]), "mean": pooled.mean[0].tolist(), "variance": np.diagonal(pooled.cov[0]).tolist()}
+        params = {p: self.getOrDefault(p) for p in ("tol", "fitIntercept", "standardization", "numBatches", "seed",
+                                                    "initialCoefficients", "initialIntercept")}
+        start = state.load_progress(step, data, params) if state else None
+        max_iter = self.getMaxIter()
         kwargs = {}
         if start is not None:
             w0 = np.array([start["w"]])
@@ -429,16 +427,23 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
                 start_history=np.array([start["history"]]),
                 cycle_start=np.array([start["cycle"]]),
             )
-        on_update = None
-        if state and solver != "gram":
+            if start["t"] > max_iter:
+                raise ValueError(f"the saved descent already took {start['t']} updates, more than maxIter={max_iter}")
+            if start["converged"]:
+                max_iter = start["t"]
+        on_update, cycle_start = None, np.concatenate([w0, b0[:, None]], axis=1)
+        if start is not None:
+            cycle_start = kwargs["cycle_start"]
+        if state:
             interval = max(1, self.getOrDefault(self.checkpointInterval))
 
             def on_update(t, w, b, history, cycle):
-                if t % interval == 0:
-                    state.save_progress(t, step, int(pooled.n[0]), w[0], b[0], history[0], cycle[0])
+                cycle_start[:] = cycle
+                if solver != "gram" and t % interval == 0:
+                    state.save_progress(t, step, data, params, w[0], b[0], history[0], cycle[0], False)
 
         res = descend(
-            oracle, scale_moments.n, step, self.getMaxIter(), self.getTol(),
+            oracle, scale_moments.n, step, max_iter, self.getTol(),
             self.getFitIntercept(), w0, b0, record=True, on_update=on_update, **kwargs,
         )
         if res.diverged[0]:
@@ -447,9 +452,9 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
                 "became infinite or NaN; use a smaller stepSize"
             )
         t = int(res.iterations[0])
-        if state:
-            state.save_progress(t, step, int(pooled.n[0]), res.w[0], res.b[0],
-                                res.history[0, :t], np.concatenate([res.w[0], res.b[:1]]))
+        converged = bool(res.converged[0]) or (start is not None and start["converged"])
+        if state and (start is None or t > start["t"]):
+            state.save_progress(t, step, data, params, res.w[0], res.b[0], res.history[0, :t], cycle_start[0], converged)
         coef, intercept = to_original(res.w[0], res.b[0], shift, scale)
         if not self.getFitIntercept():
             intercept = 0.0
@@ -460,7 +465,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         summary = TrainingSummary(
             objectiveHistory=[float(v) for v in res.history[0, :t]],
             totalIterations=t,
-            converged=bool(res.converged[0]),
+            converged=converged,
             numRows=int(pooled.n[0]),
             stepSize=float(step),
             solver=solver,
@@ -516,30 +521,24 @@ class _CheckpointState:
             return []
         return [json.loads(r["value"]) for r in rows]
 
-    def save_moments(self, m: Moments):
-        self._write("moments", {"n": m.n.tolist(), "mean": m.mean.tolist(), "cov": m.cov.tolist()})
-
-    def load_moments(self):
-        got = self._read_all("moments")
-        if not got:
-            return None
-        m = got[0]
-        return Moments(np.array(m["n"]), np.array(m["mean"]), np.array(m["cov"]))
-
-    def save_progress(self, t, step, n, w, b, history, cycle):
+    def save_progress(self, t, step, data, params, w, b, history, cycle, converged):
         self._write(f"update={t:08d}", {
-            "t": int(t), "step": float(step), "n": int(n), "w": [float(v) for v in w],
+            "t": int(t), "step": float(step), "data": data, "params": params, "w": [float(v) for v in w],
             "b": float(b), "history": [float(v) for v in history],
-            "cycle": [float(v) for v in cycle],
+            "cycle": [float(v) for v in cycle], "converged": converged,
         })
 
-    def load_progress(self, step, n):
+    def load_progress(self, step, data, params):
+        """The last saved update; fails when it belongs to other data or settings."""
         got = self._read_all("update=*")
         if not got:
             return None
-        last = max(got, key=lambda s: s["t"])
-        if last["n"] != n or abs(last["step"] - step) > 1e-15 * max(1.0, abs(step)):
-            raise ValueError("saved descent state belongs to other data or another step size")
+        last = max(got, key=lambda s: (s["t"], s["converged"]))
+        same_data = last["data"]["n"] == data["n"] and all(
+            np.shape(last["data"][k]) == np.shape(data[k]) and np.allclose(last["data"][k], data[k], rtol=1e-9, atol=1e-12)
+            for k in ("mean", "variance"))
+        if not same_data or last["params"] != params or not np.isclose(last["step"], step, rtol=1e-9, atol=0):
+            raise ValueError("saved descent state belongs to other data or other settings")
         return last
 
 

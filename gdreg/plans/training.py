@@ -84,7 +84,7 @@ def train_gd_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     model.write().overwrite().save(f"{out}/model")
     s = model.summary
     history = [(i + 1, float(v)) for i, v in enumerate(s.objectiveHistory)]
-    spark.createDataFrame(history, "update int, loss_before double").coalesce(1).write.parquet(
+    spark.createDataFrame(history, "update int, loss_before double").coalesce(1).write.mode("ignore").parquet(
         f"{out}/loss_history")
     out_rows = [(t, e, s.numRows, s.totalIterations, s.converged) for t, e in estimate_rows(model)]
     return spark.createDataFrame(

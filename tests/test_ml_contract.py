@@ -131,6 +131,27 @@ def test_resume_from_checkpoint_gives_same_result(planted, scratch_dir, solver):
     assert resumed.summary.objectiveHistory == pytest.approx(full.summary.objectiveHistory, rel=1e-10)
 
 
+def test_resume_keeps_finished_fits_and_refuses_other_data(planted, scratch_dir):
+    settings = dict(maxIter=200, tol=1e-4, stepSize=0.3, checkpointDir=f"{scratch_dir}/finished")
+    first, again = (GDRegression(**settings).fit(planted) for _ in range(2))
+    assert first.summary.converged and again.summary.converged
+    assert again.summary.totalIterations == first.summary.totalIterations
+    assert np.array_equal(again.coefficients.toArray(), first.coefficients.toArray())
+    with pytest.raises(ValueError, match="other data"):
+        GDRegression(**settings).fit(planted.withColumn("label", F.col("label") * 2))
+    with pytest.raises(ValueError, match="other settings"):
+        GDRegression(**settings | {"fitIntercept": False}).fit(planted)
+
+
+def test_resume_inside_a_batch_cycle(planted, scratch_dir):
+    settings = dict(tol=1e-3, stepSize=0.3, numBatches=7, idCol="id")
+    whole = GDRegression(maxIter=300, **settings).fit(planted)
+    for updates in (13, 300):
+        resumed = GDRegression(maxIter=updates, checkpointDir=f"{scratch_dir}/cycle", **settings).fit(planted)
+    assert resumed.summary.totalIterations == whole.summary.totalIterations
+    assert np.allclose(resumed.coefficients.toArray(), whole.coefficients.toArray(), rtol=1e-9)
+
+
 def test_scoring_invalid_rows(spark):
     m = GDRegressionModel(fittedCoefficients=[1.0, 2.0], fittedIntercept=0.5)
     df = spark.createDataFrame([(0, [1.0, 1.0]), (1, None), (2, [1.0, float("inf")])], "id long, features array<double>")
