@@ -71,6 +71,31 @@ class Kind:
     context_score: int = 0
 
 
+#: Countries by the length of their account numbers, which tells where a number ends when capitals or digits follow.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+)
+
 #: An address run starts where no such character precedes it, or right after the last match.
 _NAME = r"[A-Za-z0-9._%+-]"
 
@@ -79,7 +104,7 @@ KINDS = (
     Kind("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]\.[0-9]", _address),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", lambda m: _digit_count(m, 16, 19) & luhn(m)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda m: _digit_count(m, 8, 15)),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", r"[A-Z]{2}[0-9]{2}", mod_97),
+    Kind("iban", rf"\b(?:{_IBAN})\b", r"[A-Z]{2}[0-9]{2}", mod_97),
     Kind(
         "secret",
         r"\b[0-9a-fA-F]{32,64}\b",

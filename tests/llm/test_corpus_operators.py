@@ -87,6 +87,14 @@ def test_personal_data_spans(spark):
     assert found == [[("email", "a.b@c-d.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")], [], []]
 
 
+def test_account_number_ends_before_capitals_and_digits(spark):
+    # Well-known sample account numbers, no real ones; the last fails its checksum.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    text = "{} BIC COBADEFFXXX, {} EUR 50, {} {} 12 DE88370400440532013000 EUR".format(*numbers)
+    [row] = find_personal_data(spark.createDataFrame([(text,)], "text string")).collect()
+    assert [text[s.start : s.end] for s in row.spans if s.kind == "iban"] == numbers
+
+
 def test_later_copy_of_a_passage_goes(docs):
     rows = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     texts = made_up_texts()
