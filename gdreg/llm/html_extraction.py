@@ -27,14 +27,20 @@ SURGE_CHARS = 80
 
 #: Elements whose content is no text at all.
 _RAW = ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "object", "math")
-#: Elements that hold no part of an article.
-_ASIDE = ("nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head")
-#: Words in a class, id or role that mark such parts.
+#: Elements that never hold an article.
+_FURNITURE = frozenset("nav footer button select menu head".split())
+#: Elements that hold no part of an article, unless they hold most of it.
+_ASIDE = frozenset("header aside form dialog".split())
+#: Class names, ids and roles that mark such parts.
 _ASIDE_WORDS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"header|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|outbrain|popup|promo\w*|related|repl(?:y|ies)|"
     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?![a-z])"
 )
+#: Words by which a name tells how an element looks or what stands beside it, not what it is.
+_STATES = re.compile(r"(?<![a-z])(has|is|no|not|with|without|open|closed|enabled|disabled)(?![a-z])")
+#: Names of what readers wrote, which may be longer than the article.
+_REPLIES = frozenset("comment comments disqus disqus_thread replies respond".split())
 #: Elements that run within a line; every other tag ends the line.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
@@ -45,55 +51,172 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that hold an article, and those around it.
 _ARTICLE = frozenset(("article", "main"))
 _MAIN = _ARTICLE | {"body", "html"}
+#: Elements at whose start an open paragraph ends.
+_ENDS_PARAGRAPH = _ARTICLE | frozenset(
+    "address aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li menu nav ol p pre section table ul".split()
+)
+#: Elements that end where the next of their kind starts, and the element around them all.
+_SIBLINGS = {
+    name: (kinds, around)
+    for kinds, around in (
+        (("li",), ("ul", "ol", "menu", "dir")),
+        (("dt", "dd"), ("dl",)),
+        (("td", "th"), ("tr", "table")),
+        (("tr",), ("table",)),
+        (("thead", "tbody", "tfoot"), ("table",)),
+    )
+    for name in kinds
+}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(_RAW) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+
+#: What an element is by its tag and names: part of the article, no part unless it holds most of the text, never a part.
+_PART, _DOUBTFUL, _NO_PART = range(3)
+
+
+def _role(name: str, attributes: str) -> int:
+    if name in _MAIN:
+        return _PART
+    if name in _FURNITURE:
+        return _NO_PART
+    role = _DOUBTFUL if name in _ASIDE else _PART
+    for names in _NAMES.findall(attributes) if attributes else ():
+        for word in names.strip("\"'").lower().split():
+            if word in _REPLIES:
+                return _NO_PART
+            if _ASIDE_WORDS.search(word) and not _STATES.search(word):
+                role = _DOUBTFUL
+    return role
+
+
+class _Page:
+    """The elements of a page, each after its parent, and its text in pieces.
+
+    A piece is an element and text directly in it, or None where a line ends.
+    Element 0 stands for the whole page.  Missing end tags are made up for as browsers do.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.names, self.parents, self.roles = [""], [0], [_PART]
+        self.pieces: list[tuple[int, str | None]] = []
+        self._open = [0]
+        #: Places of open elements in ``_open``, by name, and of those that may be no part of the article.
+        self._places: dict[str, list[int]] = {}
+        self._asides: list[int] = []
+        at = 0
+        for token in _TOKEN.finditer(page):
+            if token.start() > at:
+                self.pieces.append((self._open[-1], page[at : token.start()]))
+            at = token.end()
+            name = (token[3] or "").lower()
+            if not name:
+                continue
+            if name not in _INLINE:
+                self.pieces.append((self._open[-1], None))
+            if token[2]:
+                self._end(name)
+            elif name not in _VOID:
+                self._start(name, token[4])
+        self.pieces += [(self._open[-1], page[at:]), (0, None)]
+
+    def _last(self, names: tuple[str, ...]) -> int:
+        return max((self._places[x][-1] for x in names if self._places.get(x)), default=0)
+
+    def _close(self, place: int) -> None:
+        while len(self._open) > max(place, 1):
+            self._places[self.names[self._open.pop()]].pop()
+        while self._asides and self._asides[-1] >= place:
+            self._asides.pop()
+
+    def _end(self, name: str) -> None:
+        if name in ("body", "html"):
+            self._close(1)
+        elif (place := self._last((name,))) and (name in _ARTICLE or place > self._last(("article", "main"))):
+            self._close(place)
+
+    def _start(self, name: str, attributes: str) -> None:
+        if head := self._last(("head",)):
+            self._close(head)
+        if name in _ARTICLE and self._asides:
+            self._close(self._asides[0])  # left open before the article
+        if name in _ENDS_PARAGRAPH and (place := self._last(("p",))) > self._last(("td", "th", "caption", "button")):
+            self._close(place)
+        if name in _SIBLINGS:
+            kinds, around = _SIBLINGS[name]
+            if (place := self._last(kinds)) > self._last(around):
+                self._close(place)
+        role = _role(name, attributes)
+        if name in _INLINE and role == _PART and not self._places.get(name):
+            return
+        if role != _PART:
+            self._asides.append(len(self._open))
+        self._places.setdefault(name, []).append(len(self._open))
+        self.parents.append(self._open[-1])
+        self._open.append(len(self.names))
+        self.names.append(name)
+        self.roles.append(role)
+
+    def sizes(self, left_out: list[bool]) -> list[int]:
+        """Characters of text in each element, without the elements left out."""
+        sizes = [0] * len(self.names)
+        for element, text in self.pieces:
+            if text:
+                sizes[element] += len(text.strip())
+        for element in range(len(sizes) - 1, 0, -1):
+            if not left_out[element]:
+                sizes[self.parents[element]] += sizes[element]
+        return sizes
+
+    def articles(self) -> list[int]:
+        """The article that each element is in, 0 if none."""
+        articles = [0] * len(self.names)
+        for element in range(1, len(articles)):
+            articles[element] = element if self.names[element] in _ARTICLE else articles[self.parents[element]]
+        return articles
+
+    def skipped(self, articles: list[int]) -> list[bool]:
+        """Whether each element is no part of the article.
+
+        One that holds most of the article's text, or of a page without articles, is a part whatever its names say.
+        """
+        sizes = self.sizes([role == _NO_PART for role in self.roles])
+        has_article = any(sizes[article] for article in set(articles) - {0})
+        skipped = [False] * len(sizes)
+        for element in range(1, len(sizes)):
+            parent, role = self.parents[element], self.roles[element]
+            if role == _DOUBTFUL and (articles[element] or not has_article):
+                most = sizes[element] >= SURGE_CHARS and 2 * sizes[element] > sizes[articles[element]]
+                role = _PART if most else role
+            skipped[element] = self.names[element] not in _ARTICLE and (skipped[parent] or role != _PART)
+        return skipped
 
 
 def text_lines(page: str) -> list[str]:
     """The page's text by lines; parts that are no article leave blank lines."""
+    parsed = _Page(page)
+    articles = parsed.articles()
+    skipped = parsed.skipped(articles)
     lines: list[str] = []
     line: list[str] = []
-    skipped, depth, at, articles = "", 0, 0, 0
-
-    def end_line() -> None:
-        if line:
-            lines.append(" ".join(html.unescape("".join(line)).split()))
-            line.clear()
-
-    for token in _TOKEN.finditer(page):
-        if not skipped:
-            line.append(page[at : token.start()])
-        at = token.end()
-        closing, name = token[2], (token[3] or "").lower()
-        if not name:
-            continue
-        if skipped:
-            # A part left open ends where the article begins or its parent ends.
-            if name in _MAIN and (closing or name != "body"):
-                skipped, articles = "", max(0, articles + (-1 if closing else 1) * (name in _ARTICLE))
-            elif name == skipped and name not in _VOID:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
-        if name not in _INLINE:
-            end_line()
-        if name in _ARTICLE:
-            articles = max(0, articles + (-1 if closing else 1))
-        if closing or name in _VOID or name in _MAIN:
-            continue
-        marks = " ".join(_NAMES.findall(token[4])).lower() if token[4] else ""
-        if name in _ASIDE or marks and _ASIDE_WORDS.search(marks):
-            end_line()
-            skipped, depth = name, 1
-            # Within an article such a part interrupts the text but does not end it.
-            lines.extend([""] * (0 if articles else WINDOW_LINES))
-    if not skipped:
-        line.append(page[at:])
-    end_line()
+    before = False
+    for element, text in parsed.pieces:
+        if text is None or skipped[element]:
+            if line:
+                lines.append(" ".join(html.unescape("".join(line)).split()))
+                line.clear()
+            elif not skipped[element]:
+                lines.append("")
+            if skipped[element] and not before and not articles[element]:
+                # Within an article such a part interrupts the text but does not end it.
+                lines.extend([""] * WINDOW_LINES)
+        else:
+            line.append(text)
+        before = skipped[element]
     return lines
 
 

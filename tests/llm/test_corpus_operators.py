@@ -155,6 +155,17 @@ def test_main_text_leaves_page_furniture():
     assert main_text("") == main_text("<script>var x = '<p>no</p>'</script>") == ""
 
 
+def test_main_text_in_wrappers_named_after_other_parts():
+    # Made-up pages.
+    text = "A long enough paragraph of the article, which goes on for a while and then comes to its end."
+    menu = "<nav>Home</nav>"
+    for wrapper in ("content has-sidebar", "no-comments", "content share"):
+        assert main_text(f"<body>{menu}<div class='{wrapper}'><p>{text}</p><p>{text}</p></div></body>") == f"{text} {text}"
+    assert main_text(f"<article><p>{text}</p><p class='share'>Share<p>{text}</p><p>End.</p></article>") == f"{text} {text} End."
+    assert main_text(f"<article><ul><li class=share>Share<li>{text}</ul></article>") == text
+    assert main_text(f"<div><p>{text}</p></div><div class='comments'><p>{text}{text}</p></div>") == text
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults mark the toxic texts.
     pick = random.Random(1)
