@@ -1,10 +1,12 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped, each block element giving a line of text.  Menus, adverts,
-forms and the like leave blank lines behind.  Text lengths are then summed over
-a sliding window of lines: where the sum surges from nothing a stretch of text
-begins, where it dives to nothing the stretch ends.  The stretches that are long
-enough, or else the longest, are the main text.
+Markup is stripped, each block element giving a line of text.  Adverts, forms and
+the like are left out; menus, footers and other parts that frame a page also leave
+blank lines behind.  Text lengths are then summed over a sliding window of lines:
+where the sum surges from nothing a stretch of text begins, where it dives to
+nothing the stretch ends.  The stretches that are long enough, or else the longest,
+are the main text, together with every line of an article element or, on pages
+without one, of the element that holds most of the text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ _ASIDE_WORDS = re.compile(
     r"header|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|outbrain|popup|promo\w*|related|repl(?:y|ies)|"
     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?![a-z])"
 )
+#: Those of them that frame the page rather than interrupt the article.
+_FRAME_WORDS = re.compile(r"(?<![a-z])(breadcrumbs?|contentinfo|footer|header|masthead|menu|nav(?:bar|igation)?|sidebar|toolbar)(?![a-z])")
 #: Words by which a name tells how an element looks or what stands beside it, not what it is.
 _STATES = re.compile(r"(?<![a-z])(has|is|no|not|with|without|open|closed|enabled|disabled)(?![a-z])")
 #: Names of what readers wrote, which may be longer than the article.
@@ -75,22 +79,23 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
-#: What an element is by its tag and names: part of the article, no part unless it holds most of the text, never a part.
-_PART, _DOUBTFUL, _NO_PART = range(3)
+#: What an element is by its tag and names: part of the article; an insert or a frame, unless it holds most of the text;
+#: a control or another thing that never is a part.
+_PART, _INSERT, _FRAME, _CONTROL, _NO_PART = range(5)
 
 
 def _role(name: str, attributes: str) -> int:
     if name in _MAIN:
         return _PART
     if name in _FURNITURE:
-        return _NO_PART
-    role = _DOUBTFUL if name in _ASIDE else _PART
+        return _CONTROL if name in ("button", "select") else _NO_PART
+    role = _FRAME if name == "header" else _INSERT if name in _ASIDE else _PART
     for names in _NAMES.findall(attributes) if attributes else ():
         for word in names.strip("\"'").lower().split():
             if word in _REPLIES:
                 return _NO_PART
             if _ASIDE_WORDS.search(word) and not _STATES.search(word):
-                role = _DOUBTFUL
+                role = max(role, _FRAME if _FRAME_WORDS.search(word) else _INSERT)
     return role
 
 
@@ -184,46 +189,60 @@ class _Page:
 
         One that holds most of the article's text, or of a page without articles, is a part whatever its names say.
         """
-        sizes = self.sizes([role == _NO_PART for role in self.roles])
+        sizes = self.sizes([role >= _CONTROL for role in self.roles])
         has_article = any(sizes[article] for article in set(articles) - {0})
         skipped = [False] * len(sizes)
         for element in range(1, len(sizes)):
             parent, role = self.parents[element], self.roles[element]
-            if role == _DOUBTFUL and (articles[element] or not has_article):
+            if role in (_INSERT, _FRAME) and (articles[element] or not has_article):
                 most = sizes[element] >= SURGE_CHARS and 2 * sizes[element] > sizes[articles[element]]
                 role = _PART if most else role
             skipped[element] = self.names[element] not in _ARTICLE and (skipped[parent] or role != _PART)
         return skipped
 
+    def certain(self, articles: list[int], skipped: list[bool]) -> list[bool]:
+        """Whether each element is in an article or, without articles, in the element around most of the text."""
+        sizes = self.sizes(skipped)
+        if any(sizes[article] for article in set(articles) - {0}):
+            return [article > 0 for article in articles]
+        around = max((x for x, size in enumerate(sizes) if not skipped[x] and 2 * size > sizes[0]), default=0)
+        if 2 * sum(len(text.strip()) for element, text in self.pieces if text and element == around) > sizes[around]:
+            paragraph = sizes[around]  # and not the whole article
+            while around and sizes[around] == paragraph:
+                around = self.parents[around]
+        certain = [False] * len(sizes)
+        for element in range(1, len(sizes)):
+            certain[element] = certain[self.parents[element]] or element == around and self.names[element] not in _MAIN
+        return certain
+
 
-def text_lines(page: str) -> list[str]:
-    """The page's text by lines; parts that are no article leave blank lines."""
+def text_lines(page: str) -> list[tuple[str, bool]]:
+    """The page's text by lines, and whether each is certainly in the article; frames of the page leave blank lines."""
     parsed = _Page(page)
     articles = parsed.articles()
     skipped = parsed.skipped(articles)
-    lines: list[str] = []
+    certain = parsed.certain(articles, skipped)
+    lines: list[tuple[str, bool]] = []
     line: list[str] = []
-    before = False
+    inside = False
     for element, text in parsed.pieces:
-        if text is None or skipped[element]:
-            if line:
-                lines.append(" ".join(html.unescape("".join(line)).split()))
-                line.clear()
-            elif not skipped[element]:
-                lines.append("")
-            if skipped[element] and not before and not articles[element]:
-                # Within an article such a part interrupts the text but does not end it.
-                lines.extend([""] * WINDOW_LINES)
-        else:
+        if text is not None and not skipped[element]:
             line.append(text)
-        before = skipped[element]
+            inside = inside or certain[element]
+            continue
+        if words := " ".join(html.unescape("".join(line)).split()):
+            lines.append((words, inside))
+        line.clear()
+        inside = False
+        if skipped[element] and parsed.roles[element] in (_FRAME, _NO_PART) and not certain[element]:
+            lines.extend([("", False)] * WINDOW_LINES)
     return lines
 
 
 def main_text(page: str, surge: int = SURGE_CHARS) -> str:
-    """The lines between surge and dive of the text, joined by spaces."""
+    """The lines between surge and dive of the text, and all that are certainly in the article, joined by spaces."""
     lines = text_lines(page)
-    lengths = np.array([len(x) for x in lines], np.int64)
+    lengths = np.array([len(x) for x, _ in lines], np.int64)
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))[WINDOW_LINES - 1 :]
@@ -232,8 +251,14 @@ def main_text(page: str, surge: int = SURGE_CHARS) -> str:
     stretches = [(start, stop) for start, stop in zip(edges[::2], edges[1::2])]
     peaks = [sums[start:stop].max() for start, stop in stretches]
     enough = min(surge, max(peaks))
-    kept = [x for (start, stop), peak in zip(stretches, peaks) if peak >= enough for x in lines[start:stop] if x]
-    return " ".join(kept)
+    kept = np.array([inside for _, inside in lines])
+    scattered = not kept.any()
+    for (start, stop), peak in zip(stretches, peaks):
+        kept[start:stop] |= peak >= enough
+    if scattered:  # An article directly in the page's body: what lies between its stretches belongs to it.
+        places = np.flatnonzero(kept)
+        kept[places[0] : places[-1]] = True
+    return " ".join(x for (x, _), keep in zip(lines, kept) if keep and x)
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html") -> DataFrame:

@@ -166,6 +166,21 @@ def test_main_text_in_wrappers_named_after_other_parts():
     assert main_text(f"<div><p>{text}</p></div><div class='comments'><p>{text}{text}</p></div>") == text
 
 
+def test_main_text_keeps_short_parts():
+    # Made-up pages.
+    text = "A long enough paragraph of the article, which goes on for a while and then comes to its end."
+    table = "<table><tr><td>Height</td></tr><tr><td>5 m</td></tr></table>"
+    sections = f"<section><p>{text}</p></section><section><p>Short.</p></section><section>{table}</section>"
+    advert, frame = "<div class='ad'><p>Buy!</p></div>", "<nav>Home</nav>{}<footer>Imprint</footer>"
+    whole = f"Title {text} Short. Height 5 m End."
+    for inner in (f"<h1>Title</h1>{advert}{sections}{advert}<p>End.</p>", f"<h1>Title</h1><nav>Contents</nav>{sections}<form>Join</form><p>End.</p>"):
+        assert main_text(frame.format(f"<article>{inner}</article>")) == whole
+        assert main_text(frame.format(f"<div><div>{inner}</div></div>")) == whole
+    assert main_text(frame.format(f"<h1>Title</h1>{advert}<div>{sections}</div>{advert}<p>End.</p>")) == whole
+    assert main_text(f"<p>{text}</p><nav>Parts</nav><p>Short.</p><nav>Parts</nav><p>{text}</p>") == f"{text} Short. {text}"
+    assert main_text(f"<p>Welcome</p>{frame.format(f'<article><p>Sold out.</p></article>')}<p>{text}</p>") == f"Sold out. {text}"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults mark the toxic texts.
     pick = random.Random(1)
