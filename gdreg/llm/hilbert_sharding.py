@@ -15,8 +15,6 @@ from gdreg.llm.columns import stored
 
 #: Bits of a value in ``monotonically_increasing_id`` that count rows in a partition.
 _ROW_BITS = 33
-#: Bytes of a string that take part in its place on an axis.
-_STRING_BYTES = 7
 
 
 def _gray(i: int) -> int:
@@ -75,28 +73,48 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.array(*levels), start, step, lambda walk: walk["place"])
 
 
-def _axis(df: DataFrame, name: str) -> Column:
-    """A number that orders a column's values; strings by their first bytes."""
-    column = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(column.cast("binary"), 1, _STRING_BYTES)), 2 * _STRING_BYTES, "0")
-        return F.conv(head, 16, 10).cast("long")
-    return column.cast("double")
+def _string_bounds(df: DataFrame, name: str, shares: list[float]) -> list[str | None]:
+    """The quantiles of a column of whole strings.
+
+    Distinct values are counted first and then sorted over all tasks, so neither
+    a common start nor the number of values matters.
+    """
+    values = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count("*").alias("n")).where("value is not null")
+    values = values.repartitionByRange("value").sortWithinPartitions("value")
+    ordered = stored(values.withColumn("at", F.monotonically_increasing_id()), "axis-values")
+
+    part = F.shiftright("at", _ROW_BITS)
+    sizes = ordered.groupBy(part.alias("part")).agg(F.sum("n").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "part",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
+    in_part = F.sum("n").over(Window.partitionBy("part").orderBy("at"))
+    ranked = ordered.withColumn("part", part).withColumn("up_to", in_part).join(F.broadcast(offsets), "part")
+    reached = [F.col("offset") + F.col("up_to") >= F.col("total") * share for share in shares]
+    return list(ranked.agg(*[F.min(F.when(r, F.col("value"))).alias(f"b{k}") for k, r in enumerate(reached)]).first())
 
 
 def quantised(df: DataFrame, names: list[str], bits: int) -> list[Column]:
     """Each column's cell from 0 to ``2**bits - 1``, by quantiles of all rows.
 
-    Null falls into cell 0.  The quantiles are one aggregation over the named
-    columns alone; only ``2**bits - 1`` bounds a column reach the driver.
+    Null falls into cell 0.  The quantiles of all numbers are one aggregation over
+    the named columns alone, those of strings one more sort of the distinct values
+    for each column; only ``2**bits - 1`` bounds a column reach the driver.
     """
     cells = 1 << bits
     shares = [k / cells for k in range(1, cells)]
-    axes = [_axis(df, name) for name in names]
-    found = df.agg(*[F.percentile_approx(a, shares, 10_000).alias(f"a{k}") for k, a in enumerate(axes)]).first()
+    strings = [name for name in names if isinstance(df.schema[name].dataType, T.StringType)]
+    bounds = {name: _string_bounds(df, name, shares) for name in strings}
+    axes = {name: F.col(f"`{name}`") if name in bounds else F.col(f"`{name}`").cast("double") for name in names}
+    if numbers := [name for name in axes if name not in bounds]:
+        found = df.agg(*[F.percentile_approx(axes[name], shares, 10_000).alias(f"a{k}") for k, name in enumerate(numbers)])
+        bounds |= {name: x or [] for name, x in zip(numbers, found.first())}
     columns = []
-    for axis, bounds in zip(axes, found):
-        over = [F.when(axis > F.lit(b), 1).otherwise(0) for b in sorted(set(bounds or []))]
+    for name in names:
+        over = [F.when(axes[name] > F.lit(b), 1).otherwise(0) for b in sorted({b for b in bounds[name] if b is not None})]
         columns.append(sum(over, F.lit(0)))
     return columns
 

@@ -53,6 +53,13 @@ def test_neighbours_on_the_curve_touch(spark):
     assert all(abs(a.x - b.x) + abs(a.y - b.y) + abs(a.z - b.z) == 1 for a, b in zip(rows, rows[1:]))
 
 
+def test_strings_with_a_common_start_fill_all_cells(spark):
+    names = spark.range(64).selectExpr("concat('https://example.org/', lpad(id, 4, '0')) url", "id").repartition(3)
+    rows = names.select("id", hilbert_sharding.quantised(names, ["url"], 2)[0].alias("cell")).collect()
+    cells = [cell for _, cell in sorted(rows)]
+    assert cells == sorted(cells) and all(abs(cells.count(cell) - 16) <= 1 for cell in range(4))
+
+
 def test_repeated_words_equal_plain_count(docs):
     for r in docs.select("text", quality_rules.repeated_word_count(F.col("text")).alias("n")).collect():
         words = (r.text or "").split()
