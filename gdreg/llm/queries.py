@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gdreg.llm.byte_pairs import decode_ids, encode_texts
 from gdreg.llm.chat_format import format_conversations, read_turns
 from gdreg.llm.decontamination import find_benchmark_passages
 from gdreg.llm.hilbert_sharding import hilbert_shards
 from gdreg.llm.html_extraction import extract_main_text
 from gdreg.llm.line_dedup import remove_repeated_passages
 from gdreg.llm.near_duplicates import group_near_duplicates
+from gdreg.llm.periodic_runs import find_periodic_runs
 from gdreg.llm.personal_data import find_personal_data
 from gdreg.llm.quality_rules import BASE_RULES, measure_texts, plan_cascade, rejected_by
 from gdreg.llm.sequence_packing import pack_sequences
+from gdreg.llm.token_alignment import align_tokens, rate_alignments
 from gdreg.llm.toxicity import fit_toxicity, score_toxicity
 from gdreg.sources.tables import read_table
 
@@ -148,3 +151,44 @@ def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = remove_repeated_passages(docs)
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"), "removed_lines")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of every document, and what they read back as, by checksums."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    file = tokenizer_file(tokenizer_dir)
+    return decode_ids(encode_texts(docs, file).drop("text"), file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the most repetitive one and checksums."""
+    found = find_periodic_runs(docs).select("doc_id", "runs", "collapsed")
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual that is in all."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    rated = rate_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
