@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gdreg.llm.byte_pairs import BYTE_LETTERS
 from gdreg.llm.columns import stored
 from gdreg.llm.text_batches import pieces
 
 #: Words whose ids a task remembers; longer stretches of text are encoded each time.
-CACHED_WORDS, CACHED_CHARS = 400_000, 64
+CACHED_WORDS, CACHED_CHARS = 100_000, 64
 #: Pairs of ids, the most frequent ones, that every task looks up in memory.
 COMMON_PAIRS = 500_000
 
@@ -70,10 +71,7 @@ class ByteLevelTokens(_Tokens):
         super().__init__()
         with open(file, encoding="utf-8") as lines:
             vocabulary = json.load(lines)["model"]["vocab"]
-        # Printable Latin-1 characters stand for themselves, the other bytes for 256 and on.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        letters = {chr(b): b for b in printable}
-        letters |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
+        letters = {letter: b for b, letter in BYTE_LETTERS.items()}
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         self.texts = dict(zip(ranks.values(), ranks))
         self.ids_of = Encoding("words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
