@@ -28,8 +28,8 @@ from gdreg.llm.text_batches import pieces
 
 #: Words of more characters keep their ranks in a heap.
 SHORT_WORD = 128
-#: Words whose ids a task remembers; beyond that it forgets all and starts anew.
-CACHED_WORDS = 150_000
+#: Characters of words whose ids a task remembers; beyond that it forgets all and starts anew.
+CACHED_CHARS = 1_200_000
 #: New words whose parts are joined at once.
 _WORDS_AT_ONCE = 4096
 _NEVER = 1 << 60
@@ -146,7 +146,7 @@ class BytePairs:
 class WordEncoder(dict):
     """Token ids of words between blanks, 32 bits for each; new words are worked out together."""
 
-    def __init__(self, definition: str, limit: int = CACHED_WORDS):
+    def __init__(self, definition: str, limit: int = CACHED_CHARS):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -155,6 +155,7 @@ class WordEncoder(dict):
         if model["type"] != "BPE" or not model.get("end_of_word_suffix"):
             raise ValueError("the tokenizer must be a byte-pair encoding that marks the ends of words")
         self.normalizer, self.splitter, self.limit = library.normalizer, library.pre_tokenizer, limit
+        self.held = 0
         self.pairs = BytePairs(model["merges"], model["vocab"], model["end_of_word_suffix"])
         self.special = {token["content"]: np.int32(token["id"]).tobytes() for token in spec["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -175,12 +176,14 @@ class WordEncoder(dict):
             cut.append([piece for part in parts for piece in ([part] if part in self.special else self._cut(part))])
         new = list(set(chain.from_iterable(cut)).difference(self.special))
         ids = dict(zip(new, self.pairs.tokens(new))) | self.special
+        self.held += sum(map(len, words))
         self.update((word, b"".join([ids[piece] for piece in pieces])) for word, pieces in zip(words, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self) > self.limit:
+        if self.held > self.limit:
             self.clear()
+            self.held = 0
         # A blank always parts words, whatever the tokenizer does at other characters.
         words = [text.replace("\n", " ").split(" ") for text in texts]
         self._learn(list(set(chain.from_iterable(words)).difference(self)))

@@ -23,39 +23,42 @@ from gdreg.llm.byte_pairs import BYTE_LETTERS
 from gdreg.llm.columns import stored
 from gdreg.llm.text_batches import pieces
 
-#: Words whose ids a task remembers; longer stretches of text are encoded each time.
-CACHED_WORDS, CACHED_CHARS = 100_000, 64
+#: Characters of text whose ids a task remembers; beyond that it forgets all and starts anew.
+CACHED_CHARS = 1_000_000
 #: Pairs of ids, the most frequent ones, that every task looks up in memory.
 COMMON_PAIRS = 500_000
 
 
 class _Tokens(dict):
-    """Ids of stretches of text that a tokenizer never joins with their neighbours.
+    """Ids, 32 bits for each, of stretches of text that a tokenizer never joins with their neighbours.
 
-    A subclass sets ``stretches``, a pattern that cuts a text into them, and ``texts``, the
-    bytes of each token.
+    A subclass sets ``stretches``, a pattern that cuts a text into them, ``texts``, the bytes
+    of each token, and ``ids_of``, which encodes a list of stretches.
     """
 
     def __init__(self):
         super().__init__()
         self.changed: set[str] = set()
-
-    def __missing__(self, stretch: str) -> list[int]:
-        ids = self.ids_of(stretch)
-        if b"".join([self.texts[i] for i in ids]) != stretch.encode():
-            self.changed.add(stretch)
-        if len(stretch) <= CACHED_CHARS:
-            self[stretch] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int] | None:
-        """The ids of ``text``, which starts with a space; None when their bytes differ from it."""
-        if len(self) > CACHED_WORDS:
+        self.held = 0
+
+    def _learn(self, new: list[str]) -> None:
+        ids = self.ids_of(new)
+        flat = np.fromiter(chain.from_iterable(ids), np.int32)
+        data, ends = flat.tobytes(), (4 * np.cumsum([0, *map(len, ids)])).tolist()
+        self.update((stretch, data[a:b]) for stretch, a, b in zip(new, ends, ends[1:]))
+        self.held += sum(map(len, new))
+        if b"".join(map(self.texts.__getitem__, flat.tolist())) != "".join(new).encode():
+            self.changed.update(x for x, listed in zip(new, ids) if b"".join([self.texts[i] for i in listed]) != x.encode())
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text with a space before it; None when their bytes differ from it."""
+        if self.held > CACHED_CHARS:
             self.clear()
             self.changed.clear()
-        stretches = self.stretches.findall(text)
-        ids = list(chain.from_iterable(map(self.__getitem__, stretches)))
-        return None if self.changed and not self.changed.isdisjoint(stretches) else ids
+            self.held = 0
+        cut = [self.stretches.findall(" " + text) if text else [] for text in texts]
+        self._learn(list(set(chain.from_iterable(cut)).difference(self)))
+        return [b"".join(map(self.__getitem__, x)) if not self.changed or self.changed.isdisjoint(x) else None for x in cut]
 
 
 class ByteLevelTokens(_Tokens):
@@ -74,7 +77,10 @@ class ByteLevelTokens(_Tokens):
         letters = {letter: b for b, letter in BYTE_LETTERS.items()}
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         self.texts = dict(zip(ranks.values(), ranks))
-        self.ids_of = Encoding("words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = Encoding("words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def ids_of(self, stretches: list[str]) -> list[list[int]]:
+        return list(map(self.encoding.encode_ordinary, stretches))
 
 
 class PieceTokens(_Tokens):
@@ -93,8 +99,9 @@ class PieceTokens(_Tokens):
         parted = not any(re.search("[^▁]▁", name) for name in names)
         self.stretches = re.compile(r" *[^ ]+| +" if parted else r"(?s).+")
 
-    def ids_of(self, stretch: str) -> list[int]:
-        return self.model.encode(stretch[1:]) if stretch != " " else [self.model.piece_to_id("▁")]
+    def ids_of(self, stretches: list[str]) -> list[list[int]]:
+        found = self.model.encode([stretch[1:] for stretch in stretches], num_threads=1)
+        return [ids if stretch != " " else [self.model.piece_to_id("▁")] for ids, stretch in zip(found, stretches)]
 
 
 def _per_row(counts: np.ndarray) -> np.ndarray:
@@ -167,10 +174,10 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, key: st
         for batch in batches:
             at = 0
             for some in pieces(batch.column("text")):
-                encoded = [[side.encode(" " + text) if text else None for side in sides] for text in some.to_pylist()]
-                encoded = [pair if None not in pair else ([], []) for pair in encoded]
-                counts = [np.array([len(pair[s]) for pair in encoded], np.int64) for s in (0, 1)]
-                ids = [np.fromiter(chain.from_iterable(pair[s] for pair in encoded), np.int64, int(counts[s].sum())) for s in (0, 1)]
+                texts = some.to_pylist()
+                encoded = [pair if None not in pair else (b"", b"") for pair in zip(*[side.encode(texts) for side in sides])]
+                counts = [np.array([len(pair[s]) // 4 for pair in encoded], np.int64) for s in (0, 1)]
+                ids = [np.frombuffer(b"".join([pair[s] for pair in encoded]), np.int32).astype(np.int64) for s in (0, 1)]
                 owners = [_per_row(count) for count in counts]
                 lasts = group_ends(owners[0], sizes[0][ids[0]], owners[1], sizes[1][ids[1]])
                 groups = [np.searchsorted(last, np.arange(len(i))) for last, i in zip(lasts, ids)]
