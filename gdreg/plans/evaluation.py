@@ -1,9 +1,8 @@
 """Evaluation jobs: stored models against the training rows.
 
-Jobs over several stored models turn the registry's three-feature models
-into literals (their number is checked) and score each row against all of
-them in the same task; grouped aggregates then merge per model on the map
-side, so the data is read once whatever the number of models.
+Jobs over all stored models take squared errors and gradients from the rows'
+moments and absolute errors from products of row blocks with many models'
+weights, so neither the plan nor the passes over the data grow with the registry.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ from gdreg.functions.hashing import bucket
 from gdreg.functions.validation import valid_vector, vector_element
 from gdreg.operators.gradient import block_sums, sparse_block_sums
 from gdreg.operators.metrics import regression_metrics
-from gdreg.operators.scoring import dot
+from gdreg.operators.model_errors import absolute_errors, mean_absolute_errors, moment_metrics
+from gdreg.operators.moments import Moments, collect_moments
 from gdreg.plans.common import D, TERMS, valid_observations, with_current_prediction
 from gdreg.plans.quality import SPARSE_DIM, valid_sparse_rows
-from gdreg.sources.models import models_with_features, newest_model
+from gdreg.session import stored
+from gdreg.sources.models import newest_model
 from gdreg.sources.observations import current_observations
 from gdreg.sources.tables import read_table
 
@@ -27,26 +28,25 @@ QUANTILE_ACCURACY = 10000
 RESIDUAL_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def _per_model(spark, data_dir, rows: DataFrame) -> DataFrame:
-    """Rows × stored 3-feature models: ``model_id``, ``prediction`` per row and model."""
-    models = models_with_features(spark, data_dir, D)
-    if not models:
-        raise ValueError("no stored three-feature models")
-    pairs = F.array(*[
-        F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"),
-                 dot(F.col("features"), m.coefficients, m.intercept).alias("prediction"))
-        for m in models
-    ])
-    return rows.select("*", F.explode(pairs).alias("_m")).select(
-        "*", F.col("_m.model_id").alias("model_id"), F.col("_m.prediction").alias("prediction")
-    ).drop("_m")
+def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored three-feature models, any status."""
+    models = read_table(spark, data_dir, "models").where(F.col("num_features") == D)
+    return models.select("model_id", "coefficients", "intercept")
+
+
+def _observation_moments(rows: DataFrame) -> Moments:
+    moments = collect_moments(rows, [vector_element("features", j) for j in range(D)] + [F.col("label")])
+    if not moments.n:
+        raise ValueError("no valid observations to evaluate models on")
+    return moments
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, MSE, RMSE, MAE and R² of every stored three-feature model."""
-    scored = _per_model(spark, data_dir, valid_observations(spark, data_dir))
-    return regression_metrics(scored, "label", "prediction", ["model_id"]).select(
-        "model_id", "n", "mse", "rmse", "mae", "r2")
+    models = _stored_models(spark, data_dir)
+    rows = stored(valid_observations(spark, data_dir).select("features", "label"), "evaluation-rows")
+    found = moment_metrics(models, _observation_moments(rows)).join(mean_absolute_errors(rows, models), "model_id")
+    return found.select("model_id", "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "r2")
 
 
 def _gradient_rows(agg: DataFrame, keys) -> DataFrame:
@@ -68,10 +68,10 @@ def _gradient_aggs():
 
 
 def loss_gradient_at_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and gradient of every stored three-feature model, in one pass."""
-    scored = _per_model(spark, data_dir, valid_observations(spark, data_dir))
-    agg = scored.groupBy("model_id").agg(*_gradient_aggs())
-    return _gradient_rows(agg, ["model_id"]).select("model_id", "term", "gradient", "loss", "n")
+    """Loss and gradient of every stored three-feature model, from one pass over the rows."""
+    found = moment_metrics(_stored_models(spark, data_dir), _observation_moments(valid_observations(spark, data_dir)))
+    terms = F.arrays_zip(F.array(*[F.lit(t) for t in TERMS]).alias("term"), F.col("gradient").alias("gradient"))
+    return found.select("model_id", (F.col("mse") / 2).alias("loss"), "n", F.inline(terms)).select("model_id", "term", "gradient", "loss", "n")
 
 
 def per_batch_loss_gradient(spark: SparkSession, data_dir: str, num_batches: int = 10) -> DataFrame:
@@ -129,10 +129,9 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median absolute error of every stored three-feature model."""
-    scored = _per_model(spark, data_dir, valid_observations(spark, data_dir))
-    e = F.abs(F.col("prediction") - F.col("label"))
-    return scored.groupBy("model_id").agg(
-        F.percentile_approx(e, 0.5, QUANTILE_ACCURACY).alias("median_abs_error"),
+    errors = absolute_errors(valid_observations(spark, data_dir), _stored_models(spark, data_dir))
+    return errors.groupBy("model_id").agg(
+        F.percentile_approx("abs_error", 0.5, QUANTILE_ACCURACY).alias("median_abs_error"),
         F.count(F.lit(1)).alias("n"),
     )
 

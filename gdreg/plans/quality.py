@@ -48,18 +48,6 @@ def invalid_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_loads(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Merge a new load into a de-duplicated table: the later ``loaded_at`` wins."""
-    return latest_copy(current.unionByName(load), "obs_id", "loaded_at")
-
-
-def dedupe_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one current row per ``obs_id`` (latest ``loaded_at``), all columns unchanged."""
-    out = output_dir(spark, "current_observations", out_dir)
-    current_observations(spark, data_dir).write.parquet(out)
-    return spark.read.parquet(out)
-
-
 def sparse_status(features="features", label="label", dim: int = SPARSE_DIM):
     f = F.col(features) if isinstance(features, str) else features
     y = F.col(label) if isinstance(label, str) else label

@@ -15,7 +15,6 @@ from gdreg.sources.models import (
     current_model,
     model_by_id,
     model_lookup,
-    models_with_features,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "current_model",
     "model_by_id",
     "model_lookup",
-    "models_with_features",
 ]

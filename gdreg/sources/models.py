@@ -75,24 +75,6 @@ def model_by_id(spark: SparkSession, data_dir: str, model_id: int) -> StoredMode
     return _to_model(rows[0])
 
 
-def models_with_features(spark: SparkSession, data_dir: str, num_features: int) -> list:
-    """All stored models of one width, any status, ordered by ``model_id``.
-
-    Raises when the registry holds more than ``BROADCAST_MODEL_ROWS`` of them,
-    since callers turn them into literals.
-    """
-    df = (
-        read_table(spark, data_dir, "models")
-        .where(F.col("num_features") == num_features)
-        .orderBy("model_id")
-        .limit(BROADCAST_MODEL_ROWS + 1)
-    )
-    rows = df.collect()
-    if len(rows) > BROADCAST_MODEL_ROWS:
-        raise ValueError("too many stored models to evaluate as literals")
-    return [_to_model(r) for r in rows]
-
-
 def model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as a join side, broadcast when its size is within bounds."""
     models = read_table(spark, data_dir, "models").select(

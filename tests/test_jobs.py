@@ -280,18 +280,6 @@ def test_assembled_pipeline_round_trip(spark, sf001, scratch_dir):
             assert scored[rec] == pytest.approx(want, rel=1e-9, abs=1e-9)
 
 
-def test_dedupe_merge_in_loads(spark, sf001):
-    from gdreg.sources.tables import read_table
-    obs = read_table(spark, sf001, "observations")
-    one = quality.merge_loads(obs.limit(0), obs)
-    parts = obs.randomSplit([0.3, 0.3, 0.4], seed=1)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = quality.merge_loads(merged, p)
-    key = ["obs_id", "loaded_at"]
-    assert sorted(map(tuple, one.select(*key).collect())) == sorted(map(tuple, merged.select(*key).collect()))
-
-
 def test_fit_config_grid_reports_every_config(spark, sf001):
     got = training.fit_config_grid(spark, sf001).collect()
     assert len(got) == 30
