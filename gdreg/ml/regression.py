@@ -12,7 +12,10 @@ Solvers (all give the same iterates up to rounding):
 * ``sql`` - one aggregate pass over the cached rows per update.
 * ``block`` - one vectorised Arrow/NumPy pass per update, matrix products
   over blocks of ``blockSize`` rows.
-* ``auto`` - ``gram`` for up to ``GRAM_MAX_FEATURES`` features, else ``block``.
+* ``sparse`` - the same over sparse rows, by sparse products; no row is ever made
+  dense, also when features are standardized.
+* ``auto`` - ``sparse`` for a column of ``size, indices, values``; else ``gram`` for up
+  to ``GRAM_MAX_FEATURES`` features and ``block`` beyond.
 """
 
 from __future__ import annotations
@@ -49,18 +52,22 @@ from gdreg.functions.validation import is_finite, valid_vector
 from gdreg.operators.descent import (
     DivergenceError,
     MomentOracle,
-    automatic_step,
     descend,
     from_original,
     scaling,
     to_original,
 )
-from gdreg.operators.gradient import PassOracle, block_sums, sql_sums
-from gdreg.operators.moments import Moments, common_length, moment_aggregates, moments_from_rows
-
-GRAM_MAX_FEATURES = 16
+from gdreg.operators.block_moments import dense_moments, dense_spread, sparse_spread
+from gdreg.operators.gradient import PassOracle, block_sums, sparse_block_sums, sql_sums
+from gdreg.operators.moments import Moments, Spread, common_length, moment_aggregates, moments_from_rows
+from gdreg.operators.scoring import sparse_dot, sparse_valid
+
+#: The moments of wider vectors outweigh the passes that they save.
+GRAM_MAX_FEATURES = 128
+#: Up to so many features, moments come from Spark's aggregates, else from matrix products.
+AGGREGATE_MAX_FEATURES = 16
 SQL_MAX_FEATURES = 64
-SOLVERS = ("auto", "gram", "sql", "block")
+SOLVERS = ("auto", "gram", "sql", "block", "sparse")
 
 
 class _GDParams(
@@ -88,7 +95,7 @@ class _GDParams(
         typeConverter=TypeConverters.toString,
     )
     solver = Param(
-        Params._dummy(), "solver", "auto, gram, sql or block",
+        Params._dummy(), "solver", "auto, gram, sql, block or sparse",
         typeConverter=TypeConverters.toString,
     )
     blockSize = Param(
@@ -170,6 +177,21 @@ def _array_features(df: DataFrame, col: str):
     raise TypeError(f"column {col} must be a vector or a numeric array, not {dtype.simpleString()}")
 
 
+def _sparse_features(df: DataFrame, col: str):
+    """``struct<size, indices, values>`` from such a column or a vector column."""
+    dtype = df.schema[col].dataType
+    raw, size, indices = F.col(col), F.col(col)["size"], F.col(col)["indices"]
+    if isinstance(dtype, VectorUDT):
+        raw = F.unwrap_udt(col)
+        dense = raw["type"] == 1
+        size = F.when(dense, F.size(raw["values"])).otherwise(raw["size"])
+        indices = F.when(dense, F.transform(raw["values"], lambda _, i: i)).otherwise(raw["indices"])
+    elif not isinstance(dtype, T.StructType) or not {"size", "indices", "values"} <= set(dtype.names):
+        raise TypeError(f"column {col} must be a vector or have size, indices and values, not {dtype.simpleString()}")
+    parts = F.struct(size.cast("int").alias("size"), indices.cast("array<int>").alias("indices"), raw["values"].cast("array<double>").alias("values"))
+    return F.when(raw.isNotNull(), parts)
+
+
 def _check_label(df: DataFrame, col: str):
     if col not in df.columns:
         raise ValueError(f"label column {col} not found")
@@ -259,15 +281,23 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         d = self.getNumFeatures()
         if d > 0:
             return d
+        if isinstance(arr_df.schema["features"].dataType, T.StructType):
+            low, high = arr_df.agg(F.min("features.size"), F.max("features.size")).first()
+            if low is None or low != high:
+                raise ValueError(f"feature vectors have {low} to {high} elements; state the number of features to use")
+            return high
         return common_length(arr_df, "features")
 
     # -- fitting ------------------------------------------------------------
 
     def _fit(self, dataset: DataFrame) -> "GDRegressionModel":
         self._check_params(dataset)
-        k = self.getNumBatches()
+        k, solver = self.getNumBatches(), self.getSolver()
+        if solver == "auto" and isinstance(dataset.schema[self.getFeaturesCol()].dataType, T.StructType):
+            solver = "sparse"
+        read = _sparse_features if solver == "sparse" else _array_features
         cols = [
-            _array_features(dataset, self.getFeaturesCol()).alias("features"),
+            read(dataset, self.getFeaturesCol()).alias("features"),
             F.col(self.getLabelCol()).cast("double").alias("label"),
         ]
         if k > 1:
@@ -276,10 +306,10 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             cols.append(F.lit(0).alias("batch_id"))
         arr = dataset.select(*cols)
         d = self._infer_d(arr)
-        valid = valid_vector(F.col("features"), d) & is_finite(F.col("label"))
+        valid_features = sparse_valid(F.col("features"), d) if solver == "sparse" else valid_vector(F.col("features"), d)
+        valid = F.coalesce(valid_features, F.lit(False)) & is_finite(F.col("label"))
         if k > 1:
             valid = valid & F.col("batch_id").isNotNull()
-        solver = self.getSolver()
         if solver == "auto":
             solver = "gram" if d <= GRAM_MAX_FEATURES else "block"
         if solver == "sql" and d > SQL_MAX_FEATURES:
@@ -288,21 +318,24 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             raise ValueError(f"solver 'gram' supports up to {GRAM_MAX_FEATURES} features")
         strict = self.getHandleInvalid() == "error"
         if solver == "gram":
+            if d > AGGREGATE_MAX_FEATURES:
+                return self._fit_block_moments(arr, valid, d, k, strict)
             return self._fit_moments(arr, valid, d, k, strict)
         if strict:
-            self._raise_on_invalid(arr, d, valid)
+            self._raise_on_invalid(arr, d, valid, length=F.col("features.size") if solver == "sparse" else None)
         return self._fit_passes(arr.where(valid), d, k, solver)
 
     @staticmethod
-    def _invalid_counts(d: int, valid):
+    def _invalid_counts(d: int, valid, length=None):
+        length = F.size("features") if length is None else length
         return [
             F.count(F.when(~valid, 1)).alias("bad"),
-            F.count(F.when(F.col("features").isNotNull() & (F.size("features") != d), 1)).alias("len"),
+            F.count(F.when(F.col("features").isNotNull() & (length != d), 1)).alias("len"),
         ]
 
-    def _raise_on_invalid(self, arr: DataFrame, d: int, valid, bad=None):
+    def _raise_on_invalid(self, arr: DataFrame, d: int, valid, bad=None, length=None):
         if bad is None:
-            bad = arr.agg(*self._invalid_counts(d, valid)).first()
+            bad = arr.agg(*self._invalid_counts(d, valid, length)).first()
         if bad["len"]:
             raise ValueError(f"{bad['len']} rows have a feature vector whose length is not {d}")
         if bad["bad"]:
@@ -321,11 +354,13 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             return w[None, :], np.array([b if self.getFitIntercept() else 0.0])
         return np.zeros((1, d)), np.zeros(1)
 
-    def _step(self, moments: Moments, shift, scale):
+    def _step(self, mean_x, var_x, shift, scale) -> float:
+        """The step size as set, or one over the trace of the Hessian."""
         step = self.getStepSize()
         if step > 0:
             return step
-        return float(automatic_step(moments, shift[None, :], scale[None, :], self.getFitIntercept())[0])
+        trace = np.sum(var_x * scale**2 + ((mean_x - shift) * scale) ** 2) + (1.0 if self.getFitIntercept() else 0.0)
+        return float(1.0 / trace) if trace > 0 else 1.0
 
     def _fit_moments(self, arr: DataFrame, valid, d: int, k: int, strict: bool) -> "GDRegressionModel":
         state = _CheckpointState.open(arr.sparkSession, self.getOrDefault(self.checkpointDir))
@@ -343,7 +378,14 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             totals = {"bad": sum(r["bad"] for r in got), "len": sum(r["len"] for r in got)}
             self._raise_on_invalid(arr, d, valid, totals)
         moments = _place_batches(got, d + 1, k)
-        return self._run(moments, moments, d, "gram", None, state)
+        return self._run(Spread.of(moments), moments, d, "gram", None, state)
+
+    def _fit_block_moments(self, arr: DataFrame, valid, d: int, k: int, strict: bool) -> "GDRegressionModel":
+        if strict:
+            self._raise_on_invalid(arr, d, valid)
+        state = _CheckpointState.open(arr.sparkSession, self.getOrDefault(self.checkpointDir))
+        moments = dense_moments(arr.where(valid), d, k)
+        return self._run(Spread.of(moments), moments, d, "gram", None, state)
 
     def _fit_passes(self, rows: DataFrame, d: int, k: int, solver: str) -> "GDRegressionModel":
         x_cols = [f"x{j}" for j in range(d)]
@@ -358,7 +400,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             staged = staged.sortWithinPartitions("batch_id")
         cached = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            diag = self._diagonal_moments(cached, d, k, solver)
+            spread = {"sql": _column_spread, "block": dense_spread, "sparse": sparse_spread}[solver](cached, d, k)
             frames = [cached.where(F.col("batch_id") == b) for b in range(k)] if k > 1 else [cached]
             block = self.getBlockSize()
             state = _CheckpointState.open(rows.sparkSession, self.getOrDefault(self.checkpointDir))
@@ -367,53 +409,32 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
                 if solver == "sql":
                     def sums(frame, w, b):
                         return sql_sums(frame, x_cols, "label", w, b, shift, scale)
+                elif solver == "sparse":
+                    def sums(frame, w, b):
+                        # The scaled gradient follows from the plain one, so entries stay as stored.
+                        out = sparse_block_sums(frame, "features", "label", d, *to_original(w, b, shift, scale), block)
+                        return out | {"grad_w": (out["grad_w"] - shift * out["grad_b"]) * scale}
                 else:
                     def sums(frame, w, b):
                         return block_sums(frame, "features", "label", d, w, b, shift, scale, block)
                 return PassOracle(frames, sums)
 
-            return self._run(diag, None, d, solver, make_oracle, state)
+            return self._run(spread, None, d, solver, make_oracle, state)
         finally:
             cached.unpersist()
 
-    def _diagonal_moments(self, cached: DataFrame, d: int, k: int, solver: str) -> Moments:
-        """Per-batch counts, means and variances (no cross terms) in one pass."""
-        if solver == "sql":
-            xs = [F.col(f"x{j}") for j in range(d)]
-        else:
-            xs = [F.get(F.col("features"), j) for j in range(d)]
-        vars_ = xs + [F.col("label")]
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.avg(v).alias(f"m{i}") for i, v in enumerate(vars_)]
-        aggs += [F.var_pop(v).alias(f"v{i}") for i, v in enumerate(vars_)]
-        rows = {r["batch_id"]: r for r in cached.groupBy("batch_id").agg(*aggs).collect()}
-        p = d + 1
-        n = np.zeros((1, k))
-        mean = np.zeros((1, k, p))
-        cov = np.zeros((1, k, p, p))
-        for b, r in rows.items():
-            n[0, b] = r["n"]
-            for i in range(p):
-                mean[0, b, i] = r[f"m{i}"]
-                cov[0, b, i, i] = r[f"v{i}"] or 0.0
-        return Moments(n, mean, cov)
-
-    def _run(self, scale_moments, oracle_moments, d, solver, make_oracle, state):
-        from gdreg.operators.moments import merge_moments
-
-        pooled = merge_moments(scale_moments, axis=-1)
-        if pooled.n[0] <= 0:
+    def _run(self, spread: Spread, oracle_moments, d, solver, make_oracle, state):
+        n_rows, mean, var = spread.pooled()
+        if n_rows <= 0:
             raise ValueError("no valid rows to fit")
-        var_x = np.diagonal(pooled.cov[0], axis1=-2, axis2=-1)[:d]
-        shift, scale = scaling(pooled.n[0], pooled.mean[0, :d], var_x,
-                               self.getStandardization(), self.getFitIntercept())
-        step = self._step(scale_moments, shift, scale)
+        shift, scale = scaling(n_rows, mean[:d], var[:d], self.getStandardization(), self.getFitIntercept())
+        step = self._step(mean[:d], var[:d], shift, scale)
         if oracle_moments is not None:
             oracle = MomentOracle(oracle_moments, shift[None, :], scale[None, :])
         else:
             oracle = make_oracle(shift, scale)
         w0, b0 = self._scaled_start(d, shift, scale)
-        data = {"n": int(pooled.n[0]), "mean": pooled.mean[0].tolist(), "variance": np.diagonal(pooled.cov[0]).tolist()}
+        data = {"n": int(n_rows), "mean": mean.tolist(), "variance": var.tolist()}
         params = {p: self.getOrDefault(p) for p in ("tol", "fitIntercept", "standardization", "numBatches", "seed",
                                                     "initialCoefficients", "initialIntercept")}
         start = state.load_progress(step, data, params) if state else None
@@ -443,7 +464,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
                     state.save_progress(t, step, data, params, w[0], b[0], history[0], cycle[0], False)
 
         res = descend(
-            oracle, scale_moments.n, step, max_iter, self.getTol(),
+            oracle, spread.n[None], step, max_iter, self.getTol(),
             self.getFitIntercept(), w0, b0, record=True, on_update=on_update, **kwargs,
         )
         if res.diverged[0]:
@@ -466,7 +487,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
             objectiveHistory=[float(v) for v in res.history[0, :t]],
             totalIterations=t,
             converged=converged,
-            numRows=int(pooled.n[0]),
+            numRows=int(n_rows),
             stepSize=float(step),
             solver=solver,
             iterates=iterates,
@@ -480,6 +501,17 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         return model
 
 
+def _column_spread(rows: DataFrame, d: int, k: int) -> Spread:
+    """Counts, means and variances by ``batch_id`` of scalar columns ``x0``.. and ``label``."""
+    columns = [*(f"x{j}" for j in range(d)), "label"]
+    aggregates = [F.count("*").alias("n"), *[F.avg(c).alias(f"m_{c}") for c in columns], *[F.var_pop(c).alias(f"v_{c}") for c in columns]]
+    spread = Spread(np.zeros(k), np.zeros((k, d + 1)), np.zeros((k, d + 1)))
+    for row in rows.groupBy("batch_id").agg(*aggregates).collect():
+        b = row["batch_id"]
+        spread.n[b], spread.mean[b], spread.var[b] = row["n"], [row[f"m_{c}"] for c in columns], [row[f"v_{c}"] for c in columns]
+    return spread
+
+
 def _place_batches(got, p: int, k: int) -> Moments:
     """Moment rows keyed by ``batch_id`` as arrays shaped ``(1, k)``."""
     got = [r for r in got if r["batch_id"] is not None]
@@ -623,10 +655,15 @@ class GDRegressionModel(Model, HasFeaturesCol, HasPredictionCol, HasHandleInvali
             raise ValueError(f"prediction column {pred_col} already exists")
         if self.getFeaturesCol() not in dataset.columns:
             raise ValueError(f"features column {self.getFeaturesCol()} not found")
-        arr = _array_features(dataset, self.getFeaturesCol())
         d = self.numFeatures
-        valid = valid_vector(arr, d)
-        pred = self.prediction_expr(arr)
+        if isinstance(dataset.schema[self.getFeaturesCol()].dataType, T.StructType):
+            arr = _sparse_features(dataset, self.getFeaturesCol())
+            valid = F.coalesce(sparse_valid(arr, d), F.lit(False))
+            pred = sparse_dot(arr, self.getOrDefault(self.fittedCoefficients), self.intercept)
+        else:
+            arr = _array_features(dataset, self.getFeaturesCol())
+            valid = valid_vector(arr, d)
+            pred = self.prediction_expr(arr)
         if self.getHandleInvalid() == "skip":
             return dataset.where(valid).withColumn(pred_col, pred)
         if self.getHandleInvalid() == "keep":

@@ -34,6 +34,27 @@ class Moments:
         return self.mean.shape[-1]
 
 
+@dataclass
+class Spread:
+    """Counts, means and population variances of each batch, without covariances."""
+
+    n: np.ndarray  # (k,)
+    mean: np.ndarray  # (k, p)
+    var: np.ndarray  # (k, p)
+
+    @classmethod
+    def of(cls, moments: Moments) -> "Spread":
+        """The spread behind moments with batch axes ``(1, k)``."""
+        return cls(moments.n[0], moments.mean[0], np.diagonal(moments.cov[0], axis1=-2, axis2=-1))
+
+    def pooled(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """Count, means and variances over all batches."""
+        n = self.n.sum()
+        share = self.n / max(n, 1)
+        mean = share @ self.mean
+        return n, mean, share @ (self.var + (self.mean - mean) ** 2)
+
+
 def moment_aggregates(cols: list[Column], count: Column | None = None) -> list[Column]:
     """Aggregate expressions: ``n``, ``m{i}`` means and ``c{i}_{j}`` covariances.
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from gdreg.functions.validation import is_finite
+from gdreg.functions.hashing import bucket
+from gdreg.functions.validation import is_finite, valid_vector
 from gdreg.ml.regression import GDRegression
 from gdreg.operators.datasets import (
     HIDDEN_INTERCEPT,
     HIDDEN_WEIGHTS,
+    holdout_split,
     linear_labels,
     random_features,
 )
@@ -26,12 +28,15 @@ from gdreg.operators.descent import (
     to_original,
 )
 from gdreg.operators.gradient import PassOracle, sparse_block_sums
+from gdreg.operators.metrics import regression_metrics
 from gdreg.operators.moments import Moments, moment_aggregates
 from gdreg.plans.common import D, TERMS, estimate_rows, fit, output_dir, valid_observations
 from gdreg.plans.quality import SPARSE_DIM, valid_sparse_rows
+from gdreg.session import stored
 from gdreg.sources.models import current_model
 from gdreg.sources.tables import read_table
 
+EMBEDDING_DIM = 64
 TERM_ESTIMATE = "term string, estimate double"
 
 
@@ -254,6 +259,44 @@ def sparse_gd_fit(spark: SparkSession, data_dir: str, updates: int = 30, block_s
     return spark.createDataFrame(list(zip(terms, values)), TERM_ESTIMATE)
 
 
+def sparse_mini_batch_fit(spark: SparkSession, data_dir: str, rounds: int = 30, num_batches: int = 10) -> DataFrame:
+    """Mini-batch descent on the 1000-feature sparse rows, beside full-batch descent.
+
+    ``rounds`` times all batches ``h('batch', obs_id) mod 10`` are visited in order, so the data
+    is read as often as by ``rounds`` full-batch updates.  Both take the same step, one over the
+    largest batch mean of ``Σ x_j² + 1``, and report their loss on all rows at the end.
+    """
+    rows = stored(valid_sparse_rows(spark, data_dir).select("obs_id", "features", "label"), "sparse-rows")
+    square = F.aggregate("features.values", F.lit(0.0), lambda total, v: total + v * v) + 1.0
+    means = rows.groupBy(bucket("batch", "obs_id", num_batches).alias("batch_id")).agg(F.avg(square).alias("mean")).collect()
+    if not means:
+        raise ValueError("no valid sparse rows")
+    settings = dict(standardization=False, stepSize=1.0 / max(r["mean"] for r in means), tol=0.0, numFeatures=SPARSE_DIM, solver="sparse", handleInvalid="skip")
+    model = GDRegression(maxIter=rounds * len(means), numBatches=num_batches, idCol="obs_id", **settings).fit(rows)
+    full_batch = GDRegression(maxIter=rounds, **settings).fit(rows)
+    loss, full_loss = (
+        sparse_block_sums(rows, "features", "label", SPARSE_DIM, m.coefficients.toArray(), m.intercept)["loss"] for m in (model, full_batch)
+    )
+    terms = [f"w{j}" for j in range(SPARSE_DIM)] + ["intercept"]
+    return spark.createDataFrame([(t, e, float(loss), float(full_loss)) for t, e in estimate_rows(model, terms)],
+                                 "term string, estimate double, loss double, full_batch_loss double")
+
+
+def train_embedding_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the label from the 64-value embeddings; save the model, report errors of both splits.
+
+    Mini-batch descent on the rows that are not held out, standardized, 300 updates.
+    """
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("features"), F.col("label").cast("double").alias("label"))
+    rows = rows.where(F.coalesce(valid_vector("features", EMBEDDING_DIM), F.lit(False)) & is_finite("label"))
+    rows = holdout_split(rows, "vec_id")
+    model = GDRegression(numFeatures=EMBEDDING_DIM, stepSize=1.0 / EMBEDDING_DIM, maxIter=300, tol=0.0, numBatches=10,
+                         idCol="vec_id", handleInvalid="skip").fit(rows.where("split = 'train'"))
+    model.save(f"{output_dir(spark, 'train_embedding_model', out_dir)}/model")
+    return regression_metrics(model.transform(rows), group_cols=["split"]).select("split", "n", "rmse", "r2")
+
+
 def fit_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model per stored configuration and report its outcome.
 
