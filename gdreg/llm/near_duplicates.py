@@ -212,32 +212,88 @@ def alike_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) ->
     return 100 * shared >= percent * (total - shared)
 
 
+def spanning_links(alike: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """So few of the ``alike`` pairs (rows, columns) that they still connect all families they connect.
+
+    ``left`` and ``right`` are the families of rows and columns.  Returns the chosen rows and
+    columns, fewer than there are families, and each row's family after that: the least
+    one that it is now connected with.
+    """
+    names, family = np.unique(np.concatenate([left, right]), return_inverse=True)
+    i, j = np.nonzero(alike & (left[:, None] != right[None, :]))
+    pair = np.full((len(names), len(names)), -1)
+    a, b = family[i], family[len(left) + j]
+    pair[a, b] = np.arange(len(i))
+    pair[b, a] = np.arange(len(i))
+    least, chosen = np.full(len(names), -1), [np.empty(0, np.int64)]
+    for first in range(len(names)):
+        reached = [first] if least[first] < 0 else []
+        least[reached] = first
+        while reached:
+            near = pair[reached.pop()]
+            new = np.flatnonzero((near >= 0) & (least < 0))
+            least[new] = first
+            reached += new.tolist()
+            chosen.append(near[new])
+    kept = np.concatenate(chosen)
+    return i[kept], j[kept], names[least[family[: len(left)]]]
+
+
 def _block_links(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between sets of crowded buckets that are still apart, found block by block.
 
-    A bucket is cut into blocks of bounded size.  Pairs are compared inside a task and
-    only links leave it: for each set, one to every family it is linked with.
+    A bucket is cut into blocks of bounded size.  Each block first connects its own sets to
+    families; then blocks are compared with one another, dealt by bucket and block.  Only
+    links that connect two families leave a task, so there are about as many as sets.
     """
+    places = "array<struct<i int, j int>>"
+    places_type = pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())]))
+
+    def listed(i: np.ndarray, j: np.ndarray) -> list[dict]:
+        return [{"i": x, "j": y} for x, y in zip(i.tolist(), j.tolist())]
 
-    @F.arrow_udf("array<struct<i int, j int>>")
-    def links(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(f"struct<families array<long>, links {places}>")
+    def within(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        letters = _letters()
+        for batch in batches:
+            families, links = [], []
+            for held, family in zip(*batch):
+                sets = list(shingle_sets(held.values, size, letters))
+                i, j, joined = spanning_links(alike_sets(sets, sets, percent), *[family.values.to_numpy()] * 2)
+                families.append(joined)
+                links.append(listed(i, j))
+            yield pa.StructArray.from_arrays([pa.array(families, pa.list_(pa.int64())), pa.array(links, places_type)], ["families", "links"])
+
+    @F.arrow_udf(places)
+    def between(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         letters = _letters()
-        for pair in batches:
-            found = []
-            for left, right in zip(*pair):
-                sets = [list(shingle_sets(side.values.field("text"), size, letters)) for side in (left, right)]
-                families = [side.values.field("family").to_numpy() for side in (left, right)]
-                i, j = np.nonzero(alike_sets(*sets, percent) & (families[0][:, None] != families[1][None, :]))
-                _, one = np.unique(np.stack([i, families[1][j]]), axis=1, return_index=True)
-                found.append([{"i": int(x), "j": int(y)} for x, y in zip(i[one], j[one])])
-            yield pa.array(found, pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())])))
+        for batch in batches:
+            links = []
+            for *sides, later in zip(*batch):
+                texts, families, leads = zip(*[[column.values for column in side] for side in (sides[:3], sides[3:])])
+                leads = [lead.to_numpy(zero_copy_only=False) for lead in leads]
+                # Two leading sets meet once, when the later block is on the right.
+                picked = [np.flatnonzero(leads[0]), np.flatnonzero(~leads[1] | later.as_py())]
+                if not len(picked[0]) or not len(picked[1]):
+                    links.append([])
+                    continue
+                sets = [list(shingle_sets(text.take(pa.array(at)), size, letters)) for text, at in zip(texts, picked)]
+                i, j, _ = spanning_links(alike_sets(*sets, percent), *[family.to_numpy()[at] for family, at in zip(families, picked)])
+                links.append(listed(picked[0][i], picked[1][j]))
+            yield pa.array(links, places_type)
 
     held = rows.join(texts, "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
     member = F.struct("key", F.xxhash64("root").alias("family"), "leads", "text")
-    blocks = stored(held.groupBy("band", "block").agg(F.collect_list(member).alias("sets")), "bucket-blocks")
-    few = blocks.select("band", F.filter("sets", lambda x: x["leads"]).alias("few")).where(F.size("few") > 0)
-    found = few.join(blocks, "band").withColumn("link", F.explode(links("few", "sets")))
-    return found.select(F.get("few", F.col("link.i"))["key"].alias("a"), F.get("sets", F.col("link.j"))["key"].alias("b"))
+    blocks = held.groupBy("band", "block", "blocks").agg(F.collect_list(member).alias("sets"))
+    blocks = blocks.select("band", "block", "blocks", "sets.key", "sets.text", "sets.leads", within("sets.text", "sets.family").alias("found"))
+    blocks = stored(blocks, "bucket-blocks").select("*", "found.families", "found.links").drop("found")
+    inner = blocks.select("key", F.explode("links").alias("link")).select(F.get("key", F.col("link.i")).alias("a"), F.get("key", F.col("link.j")).alias("b"))
+    sides = ["key", "text", "families", "leads"]
+    left = blocks.where(F.exists("leads", lambda x: x)).select("band", F.col("block").alias("from"), *[F.col(c).alias(f"{c}_a") for c in sides], F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    met = left.where(F.col("block") != F.col("from")).join(blocks.select("band", "block", *sides), ["band", "block"])
+    links = between("text_a", "families_a", "leads_a", "text", "families", "leads", F.col("block") > F.col("from"))
+    outer = met.select("key_a", "key", F.explode(links).alias("link"))
+    return inner.union(outer.select(F.get("key_a", F.col("link.i")), F.get("key", F.col("link.j"))))
 
 
 def find_links(members: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
