@@ -99,9 +99,10 @@ _IBAN = "|".join(
 #: An address run starts where no such character precedes it, or right after the last match.
 _NAME = r"[A-Za-z0-9._%+-]"
 
+# Repeated groups are possessive, since going back into them takes a call for each repeat.
 KINDS = (
-    Kind("email", rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "@", lambda m: F.lit(True)),
-    Kind("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]\.[0-9]", _address),
+    Kind("email", rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)++", "@", lambda m: F.lit(True)),
+    Kind("ip", r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)", r"[0-9]\.[0-9]", _address),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", lambda m: _digit_count(m, 16, 19) & luhn(m)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda m: _digit_count(m, 8, 15)),
     Kind("iban", rf"\b(?:{_IBAN})\b", r"[A-Z]{2}[0-9]{2}", mod_97),
