@@ -24,7 +24,9 @@ from gdreg.llm.columns import stored
 from gdreg.llm.text_batches import pieces
 
 #: Characters of text whose ids a task remembers; beyond that it forgets all and starts anew.
-CACHED_CHARS = 1_000_000
+CACHED_CHARS = 500_000
+#: Bytes of text aligned at once; the tokens' arrays take some hundred times as much.
+PIECE_BYTES = 1 << 18
 #: Pairs of ids, the most frequent ones, that every task looks up in memory.
 COMMON_PAIRS = 500_000
 
@@ -36,6 +38,9 @@ class _Tokens(dict):
     of each token, and ``ids_of``, which encodes a list of stretches.
     """
 
+    #: Whether the tokens' bytes are always those of the text.
+    exact = False
+
     def __init__(self):
         super().__init__()
         self.changed: set[str] = set()
@@ -47,7 +52,7 @@ class _Tokens(dict):
         data, ends = flat.tobytes(), (4 * np.cumsum([0, *map(len, ids)])).tolist()
         self.update((stretch, data[a:b]) for stretch, a, b in zip(new, ends, ends[1:]))
         self.held += sum(map(len, new))
-        if b"".join(map(self.texts.__getitem__, flat.tolist())) != "".join(new).encode():
+        if not self.exact and b"".join(map(self.texts.__getitem__, flat.tolist())) != "".join(new).encode():
             self.changed.update(x for x, listed in zip(new, ids) if b"".join([self.texts[i] for i in listed]) != x.encode())
 
     def encode(self, texts: list[str]) -> list[bytes | None]:
@@ -67,6 +72,7 @@ class ByteLevelTokens(_Tokens):
     #: Words, numbers and signs take at most one space before them; white space stays together.
     WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     stretches = re.compile(r"\s*\S+|\s+")
+    exact = True
 
     def __init__(self, file: str):
         from tiktoken import Encoding
@@ -173,7 +179,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, key: st
         names = [f"{i}{sign}" for signs, size in zip((",|", ",;"), sizes) for sign in signs for i in range(len(size))]
         for batch in batches:
             at = 0
-            for some in pieces(batch.column("text")):
+            for some in pieces(batch.column("text"), PIECE_BYTES):
                 texts = some.to_pylist()
                 encoded = [pair if None not in pair else (b"", b"") for pair in zip(*[side.encode(texts) for side in sides])]
                 counts = [np.array([len(pair[s]) // 4 for pair in encoded], np.int64) for s in (0, 1)]
