@@ -1,12 +1,12 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped, each block element giving a line of text.  Adverts, forms and
-the like are left out; menus, footers and other parts that frame a page also leave
-blank lines behind.  Text lengths are then summed over a sliding window of lines:
-where the sum surges from nothing a stretch of text begins, where it dives to
-nothing the stretch ends.  The stretches that are long enough, or else the longest,
-are the main text, together with every line of an article element or, on pages
-without one, of the element that holds most of the text.
+the like are left out; menus, footers and other parts that frame a page leave blank
+lines behind, as does all text around an article element that holds most of the text.
+Text lengths are then summed over a sliding window of lines: where the sum surges from
+nothing a stretch of text begins, where it dives to nothing the stretch ends.  The
+stretches that are long enough, or else the longest, are the main text, and so are
+those of an article element or, on pages without one, of the element around most text.
 """
 
 from __future__ import annotations
@@ -73,8 +73,11 @@ _SIBLINGS = {
     for name in kinds
 }
 
+#: Comments, elements without text, tags and declarations.  What is left open ends with the page, and a quotation mark
+#: without a partner is a sign like any other, so no part of a page is searched twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_RAW) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_RAW) + r")\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\">]+)*+)[^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -217,16 +220,23 @@ class _Page:
 
 
 def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's text by lines, and whether each is certainly in the article; frames of the page leave blank lines."""
+    """The page's text by lines, and whether each is certainly in the article; what frames the article leaves blank lines."""
     parsed = _Page(page)
     articles = parsed.articles()
     skipped = parsed.skipped(articles)
     certain = parsed.certain(articles, skipped)
+    sizes = [0, 0]
+    for element, text in parsed.pieces:
+        if text and not skipped[element]:
+            sizes[articles[element] > 0] += len(text.strip())
+    only_articles = sizes[1] > sizes[0]
+    blank = [("", False)] * WINDOW_LINES
     lines: list[tuple[str, bool]] = []
     line: list[str] = []
     inside = False
     for element, text in parsed.pieces:
-        if text is not None and not skipped[element]:
+        around = only_articles and not articles[element]
+        if text is not None and not skipped[element] and not around:
             line.append(text)
             inside = inside or certain[element]
             continue
@@ -234,13 +244,18 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             lines.append((words, inside))
         line.clear()
         inside = False
-        if skipped[element] and parsed.roles[element] in (_FRAME, _NO_PART) and not certain[element]:
-            lines.extend([("", False)] * WINDOW_LINES)
+        framing = skipped[element] and parsed.roles[element] in (_FRAME, _NO_PART) and not certain[element]
+        if (framing or around) and lines and lines[-1][0]:
+            lines += blank
     return lines
 
 
 def main_text(page: str, surge: int = SURGE_CHARS) -> str:
-    """The lines between surge and dive of the text, and all that are certainly in the article, joined by spaces."""
+    """The lines between the points where text surges and dives, joined by spaces.
+
+    A stretch between such points counts from ``surge`` characters in a window on, or if it
+    is certainly in the article; without either, the longest does.
+    """
     lines = text_lines(page)
     lengths = np.array([len(x) for x, _ in lines], np.int64)
     if not lengths.any():
@@ -248,17 +263,14 @@ def main_text(page: str, surge: int = SURGE_CHARS) -> str:
     sums = np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))[WINDOW_LINES - 1 :]
     flowing = np.concatenate([[False], sums > 0, [False]])
     edges = np.flatnonzero(flowing[1:] != flowing[:-1])
-    stretches = [(start, stop) for start, stop in zip(edges[::2], edges[1::2])]
-    peaks = [sums[start:stop].max() for start, stop in stretches]
-    enough = min(surge, max(peaks))
-    kept = np.array([inside for _, inside in lines])
-    scattered = not kept.any()
-    for (start, stop), peak in zip(stretches, peaks):
-        kept[start:stop] |= peak >= enough
-    if scattered:  # An article directly in the page's body: what lies between its stretches belongs to it.
-        places = np.flatnonzero(kept)
-        kept[places[0] : places[-1]] = True
-    return " ".join(x for (x, _), keep in zip(lines, kept) if keep and x)
+    surges, dives = edges[::2], edges[1::2]
+    certain = np.array([inside for _, inside in lines])
+    peaks = np.maximum.reduceat(sums, surges)
+    kept = (peaks >= min(surge, peaks.max())) | np.logical_or.reduceat(certain, surges)
+    surges, dives = surges[kept], dives[kept]
+    if not certain.any():  # An article directly in the page's body: what lies between its stretches belongs to it.
+        surges, dives = surges[:1], dives[-1:]
+    return " ".join(x for start, stop in zip(surges, dives) for x, _ in lines[start:stop] if x)
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html") -> DataFrame:
