@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gdreg.llm.byte_pairs import BYTE_LETTERS
 from gdreg.llm.columns import stored
-from gdreg.llm.text_batches import pieces
+from gdreg.llm.text_batches import distinct, pieces
 
 #: Characters of text whose ids a task remembers; beyond that it forgets all and starts anew.
 CACHED_CHARS = 500_000
@@ -31,53 +31,18 @@ PIECE_BYTES = 1 << 18
 COMMON_PAIRS = 500_000
 
 
-class _Tokens(dict):
-    """Ids, 32 bits for each, of stretches of text that a tokenizer never joins with their neighbours.
+class ByteLevelTokens:
+    """A byte-level byte-pair encoding, from a ``tokenizers`` file whose ids follow its merges.
 
-    A subclass sets ``stretches``, a pattern that cuts a text into them, ``texts``, the bytes
-    of each token, and ``ids_of``, which encodes a list of stretches.
+    ``texts`` holds the bytes of each token.
     """
 
-    #: Whether the tokens' bytes are always those of the text.
-    exact = False
-
-    def __init__(self):
-        super().__init__()
-        self.changed: set[str] = set()
-        self.held = 0
-
-    def _learn(self, new: list[str]) -> None:
-        ids = self.ids_of(new)
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        data, ends = flat.tobytes(), (4 * np.cumsum([0, *map(len, ids)])).tolist()
-        self.update((stretch, data[a:b]) for stretch, a, b in zip(new, ends, ends[1:]))
-        self.held += sum(map(len, new))
-        if not self.exact and b"".join(map(self.texts.__getitem__, flat.tolist())) != "".join(new).encode():
-            self.changed.update(x for x, listed in zip(new, ids) if b"".join([self.texts[i] for i in listed]) != x.encode())
-
-    def encode(self, texts: list[str]) -> list[bytes | None]:
-        """The ids of each text with a space before it; None when their bytes differ from it."""
-        if self.held > CACHED_CHARS:
-            self.clear()
-            self.changed.clear()
-            self.held = 0
-        cut = [self.stretches.findall(" " + text) if text else [] for text in texts]
-        self._learn(list(set(chain.from_iterable(cut)).difference(self)))
-        return [b"".join(map(self.__getitem__, x)) if not self.changed or self.changed.isdisjoint(x) else None for x in cut]
-
-
-class ByteLevelTokens(_Tokens):
-    """A byte-level byte-pair encoding, from a ``tokenizers`` file whose ids follow its merges."""
-
     #: Words, numbers and signs take at most one space before them; white space stays together.
     WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    stretches = re.compile(r"\s*\S+|\s+")
-    exact = True
 
     def __init__(self, file: str):
         from tiktoken import Encoding
 
-        super().__init__()
         with open(file, encoding="utf-8") as lines:
             vocabulary = json.load(lines)["model"]["vocab"]
         letters = {letter: b for b, letter in BYTE_LETTERS.items()}
@@ -85,17 +50,24 @@ class ByteLevelTokens(_Tokens):
         self.texts = dict(zip(ranks.values(), ranks))
         self.encoding = Encoding("words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def ids_of(self, stretches: list[str]) -> list[list[int]]:
-        return list(map(self.encoding.encode_ordinary, stretches))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids, 32 bits for each, of each text with a space before it; none for an empty text."""
+        return [self.encoding.encode_to_numpy(" " + text, disallowed_special=()).tobytes() if text else b"" for text in texts]
+
 
+class PieceTokens(dict):
+    """A ``sentencepiece`` model that puts a space before each text.
 
-class PieceTokens(_Tokens):
-    """A ``sentencepiece`` model that puts a space before each text."""
+    Remembers the ids, 32 bits for each, of stretches that the model never joins with their
+    neighbours.  ``texts`` holds the bytes of each token.
+    """
 
     def __init__(self, file: str):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
+        self.changed: set[str] = set()
+        self.held = 0
         self.model = SentencePieceProcessor(model_file=file)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.texts = {
@@ -105,9 +77,25 @@ class PieceTokens(_Tokens):
         parted = not any(re.search("[^▁]▁", name) for name in names)
         self.stretches = re.compile(r" *[^ ]+| +" if parted else r"(?s).+")
 
-    def ids_of(self, stretches: list[str]) -> list[list[int]]:
-        found = self.model.encode([stretch[1:] for stretch in stretches], num_threads=1)
-        return [ids if stretch != " " else [self.model.piece_to_id("▁")] for ids, stretch in zip(found, stretches)]
+    def _learn(self, new: list[str]) -> None:
+        found = self.model.encode([stretch[1:] for stretch in new], num_threads=1)
+        ids = [ids if stretch != " " else [self.model.piece_to_id("▁")] for ids, stretch in zip(found, new)]
+        flat = np.fromiter(chain.from_iterable(ids), np.int32)
+        data, ends = flat.tobytes(), (4 * np.cumsum([0, *map(len, ids)])).tolist()
+        self.update((stretch, data[a:b]) for stretch, a, b in zip(new, ends, ends[1:]))
+        self.held += sum(map(len, new))
+        if b"".join(map(self.texts.__getitem__, flat.tolist())) != "".join(new).encode():
+            self.changed.update(x for x, listed in zip(new, ids) if b"".join([self.texts[i] for i in listed]) != x.encode())
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text with a space before it; None when their bytes differ from it."""
+        if self.held > CACHED_CHARS:
+            self.clear()
+            self.changed.clear()
+            self.held = 0
+        cut = [self.stretches.findall(" " + text) if text else [] for text in texts]
+        self._learn(list(set(chain.from_iterable(cut)).difference(self)))
+        return [b"".join(map(self.__getitem__, x)) if not self.changed or self.changed.isdisjoint(x) else None for x in cut]
 
 
 def _per_row(counts: np.ndarray) -> np.ndarray:
@@ -126,7 +114,7 @@ def group_ends(doc_a: np.ndarray, size_a: np.ndarray, doc_b: np.ndarray, size_b:
     met = [pd.merge_asof(x, y, on="start", by="doc")[["a", "b"]].to_numpy() for x, y in ((a, b), (b, a))]
     overlaps = np.concatenate(met).astype(np.int64)
     together = overlaps[ends[0][overlaps[:, 0]] == ends[1][overlaps[:, 1]]]
-    last_a = np.unique(together[:, 0])
+    last_a = distinct(together[:, 0])
     return last_a, np.searchsorted(ends[1], ends[0][last_a])
 
 
