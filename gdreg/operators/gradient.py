@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 _SUM_SCHEMA = "pos int, value double"
 # Positions of the scalar partial sums in the kernels' long output.
 _POS_COUNT, _POS_SQ, _POS_R = -3, -2, -1
+#: Blocks of fewer rows are multiplied together, up to this number of rows at once.
+_STACKED_ROWS = 4096
 
 
 def _finish(n, sum_sq, sum_r, sum_rz):
@@ -82,6 +84,16 @@ def _emit(n, sq, sr, g):
     return pa.RecordBatch.from_arrays([pa.array(pos), pa.array(val)], names=["pos", "value"])
 
 
+def _blocks(rows: int, block_size: int):
+    """Slices of ``rows`` rows, each with the size of the equal blocks that it divides into."""
+    whole = rows - rows % block_size
+    step = block_size * max(1, _STACKED_ROWS // block_size)
+    for start in range(0, whole, step):
+        yield slice(start, min(start + step, whole)), block_size
+    if whole < rows:
+        yield slice(whole, rows), rows - whole
+
+
 def dense_block_kernel(features_col, label_col, d, w, b, shift, scale, block_size):
     """Arrow kernel: partial least-squares sums over dense rows of width d."""
     w = np.asarray(w, dtype=float)
@@ -103,15 +115,13 @@ def dense_block_kernel(features_col, label_col, d, w, b, shift, scale, block_siz
             ys = batch.column(batch.schema.get_field_index(label_col)).to_numpy(
                 zero_copy_only=False
             ).astype(np.float64)
-            for start in range(0, len(ys), block_size):
-                x = xs[start : start + block_size]
-                y = ys[start : start + block_size]
-                z = (x - shift) * scale
-                r = z @ w + b - y
-                n += len(y)
-                sq += float(r @ r)
+            for part, size in _blocks(len(ys), block_size):
+                z = ((xs[part] - shift) * scale).reshape(-1, size, d)
+                r = z @ w + b - ys[part].reshape(-1, size)
+                n += r.size
+                sq += float(np.vdot(r, r))
                 sr += float(r.sum())
-                g += z.T @ r
+                g += (r[:, None] @ z).sum(axis=(0, 1))
         yield _emit(n, sq, sr, g)
 
     return kernel
@@ -148,8 +158,8 @@ def sparse_block_kernel(features_col, label_col, dim, w, b, block_size):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            for start in range(0, batch.num_rows, block_size):
-                part = batch.slice(start, block_size)
+            for rows, _ in _blocks(batch.num_rows, block_size):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 feats = part.column(part.schema.get_field_index(features_col))
                 idx_list = feats.field("indices")
                 val_list = feats.field("values")

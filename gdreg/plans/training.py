@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -297,40 +299,42 @@ def train_embedding_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     return regression_metrics(model.transform(rows), group_cols=["split"]).select("split", "n", "rmse", "r2")
 
 
-def fit_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_config_grid(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """Fit one model per stored configuration and report its outcome.
 
     The current observations are de-duplicated once and cached; each
     configuration then validates them its own way (``handle_invalid``), so
     ``error`` configurations fail on the dirty rows and are reported as
-    errors rather than stopping the grid.
+    errors rather than stopping the grid.  ``parallelism`` fits run at a time,
+    since a fit is a long row of short passes that leave most cores idle.
     """
     configs = read_table(spark, data_dir, "fit_configs").orderBy("config_id").collect()
     from gdreg.sources.observations import current_observations
 
     obs = current_observations(spark, data_dir, columns=["features", "label"])
     obs = obs.select("obs_id", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
+
+    def outcome(c) -> tuple:
+        est = GDRegression(
+            numFeatures=D, stepSize=c["step_size"] or 0.0, maxIter=c["max_iter"], tol=c["tol"],
+            fitIntercept=c["fit_intercept"], standardization=c["standardization"],
+            numBatches=c["num_batches"], idCol="obs_id", solver=c["solver"],
+            blockSize=c["block_size"], handleInvalid=c["handle_invalid"], seed=c["seed"],
+        )
+        try:
+            m = est.fit(obs)
+        except (ValueError, DivergenceError) as e:
+            kind = "diverged" if isinstance(e, DivergenceError) else "rejected"
+            return (c["config_id"], c["config_name"], kind, str(e).splitlines()[0], *[None] * 10)
+        s = m.summary
+        return (c["config_id"], c["config_name"], "ok", None, s.solver, s.stepSize, s.totalIterations, s.converged,
+                s.numRows, s.objectiveHistory[-1] if s.objectiveHistory else None,
+                *[float(v) for v in m.coefficients], float(m.intercept))
+
     try:
-        for c in configs:
-            est = GDRegression(
-                numFeatures=D, stepSize=c["step_size"] or 0.0, maxIter=c["max_iter"], tol=c["tol"],
-                fitIntercept=c["fit_intercept"], standardization=c["standardization"],
-                numBatches=c["num_batches"], idCol="obs_id", solver=c["solver"],
-                blockSize=c["block_size"], handleInvalid=c["handle_invalid"], seed=c["seed"],
-            )
-            try:
-                m = est.fit(obs)
-                s = m.summary
-                coef = [float(v) for v in m.coefficients]
-                out.append((c["config_id"], c["config_name"], "ok", None, s.solver, s.stepSize,
-                            s.totalIterations, s.converged, s.numRows,
-                            s.objectiveHistory[-1] if s.objectiveHistory else None,
-                            coef[0], coef[1], coef[2], float(m.intercept)))
-            except (ValueError, DivergenceError) as e:
-                kind = "diverged" if isinstance(e, DivergenceError) else "rejected"
-                out.append((c["config_id"], c["config_name"], kind, str(e).splitlines()[0], None,
-                            None, None, None, None, None, None, None, None, None))
+        obs.count()  # fills the cache once, before the fits share it
+        with ThreadPool(parallelism) as pool:
+            out = pool.map(inheritable_thread_target(spark)(outcome), configs, chunksize=1)
     finally:
         obs.unpersist()
     return spark.createDataFrame(

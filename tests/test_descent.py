@@ -1,9 +1,13 @@
+import time
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import SparseVector, Vectors
 
 from gdreg import GDRegression
 from gdreg.operators.descent import DivergenceError
+from gdreg.operators.gradient import dense_block_kernel
 
 # Four rows whose loss, gradient and first update are easy to check by hand.
 HAND_ROWS = [(0, [1.0, 0.0, 0.0], 1.5), (1, [0.0, 1.0, 0.0], 0.3), (2, [0.0, 0.0, 1.0], -0.7), (3, [1.0, 1.0, 1.0], 1.1)]
@@ -176,3 +180,16 @@ def test_zero_iterations_is_zero_model(four_rows):
 def test_huge_step_raises_divergence(four_rows):
     with pytest.raises(DivergenceError, match="stepSize"):
         GDRegression(stepSize=1e6, maxIter=100, tol=0.0).fit(four_rows)
+
+
+def test_blocks_of_one_row_cost_little_more_than_large_ones():
+    rng = np.random.default_rng(1)
+    rows = pa.RecordBatch.from_pydict({"x": pa.array(list(rng.normal(size=(10_001, 3)))), "y": rng.normal(size=10_001)})
+    seconds, sums = [], []
+    for size in (4096, 1, 7):
+        start = time.process_time()
+        [out] = dense_block_kernel("x", "y", 3, [1.0, 2.0, 3.0], 0.5, [0.1, 0.2, 0.3], [1.0, 2.0, 1.0], size)([rows] * 10)
+        seconds.append(time.process_time() - start)
+        sums.append(out.column(1).to_numpy())
+    assert np.allclose(sums, sums[0], rtol=1e-9)
+    assert seconds[1] < 20 * max(seconds[0], 0.005)
