@@ -30,6 +30,8 @@ from gdreg.llm.text_batches import pieces
 SHORT_WORD = 128
 #: Characters of words whose ids a task remembers; beyond that it forgets all and starts anew.
 CACHED_CHARS = 1_200_000
+#: Ids whose text a task holds before it hands it on.
+DECODED_IDS = 250_000
 #: New words whose parts are joined at once.
 _WORDS_AT_ONCE = 4096
 _NEVER = 1 << 60
@@ -195,6 +197,28 @@ def _definition(tokenizer_file: str) -> str:
         return file.read()
 
 
+def encoded_pieces(batches: Iterator[pa.Array], encoder: WordEncoder) -> Iterator[pa.Array]:
+    """The ids of all texts, handed on piece by piece so that no task holds those of a whole batch."""
+    for some in chain.from_iterable(map(pieces, batches)):
+        ids = encoder.encode(some.to_pylist())
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def decoded_pieces(batches: Iterator[pa.Array], tokens: list[str]) -> Iterator[pa.Array]:
+    """The tokens of all rows of ids, joined; handed on after each ``DECODED_IDS``."""
+    for rows in batches:
+        rows = pc.fill_null(rows, [])
+        ends = rows.offsets.to_numpy()
+        found, first = [], 0
+        for a, b in zip(ends, ends[1:]):
+            found.append("".join(map(tokens.__getitem__, rows.values[a:b].to_numpy().tolist()))[:-1])
+            if b - first >= DECODED_IDS:
+                yield pa.array(found, pa.string())
+                found, first = [], b
+        yield pa.array(found, pa.string())
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Append ``ids``, the token ids of each text (``array<int>``).
 
@@ -207,11 +231,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition)
-        for texts in batches:
-            ids = [found for some in pieces(texts) for found in encoder.encode(some.to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        yield from encoded_pieces(batches, WordEncoder(definition))
 
     return replace_columns(docs, ids=encoded(F.col(f"`{text}`")))
 
@@ -230,13 +250,6 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFr
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = [names.get(i, "") for i in range(max(names) + 1)]
-        for rows in batches:
-            rows = pc.fill_null(rows, [])
-            ends = rows.offsets.to_numpy()
-            found = []
-            for a, b in zip(ends, ends[1:]):
-                found.append("".join(map(texts.__getitem__, rows.values[a:b].to_numpy().tolist()))[:-1])
-            yield pa.array(found, pa.string())
+        yield from decoded_pieces(batches, [names.get(i, "") for i in range(max(names) + 1)])
 
     return replace_columns(docs, decoded=decoded(F.col(f"`{ids}`")))

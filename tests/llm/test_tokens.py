@@ -4,11 +4,12 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gdreg.llm.byte_pairs import SHORT_WORD, decode_ids, encode_texts
+from gdreg.llm.byte_pairs import DECODED_IDS, SHORT_WORD, WordEncoder, decode_ids, decoded_pieces, encode_texts, encoded_pieces
 from gdreg.llm.queries import tokenizer_file
 from gdreg.llm.token_alignment import align_tokens, rate_alignments
 
@@ -40,6 +41,18 @@ def test_ids_and_decoded_texts_are_those_of_the_library(docs):
         assert (row.ids, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False)), repr(row.text)[:80]
 
 
+def test_a_large_batch_is_handed_on_in_pieces():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    texts = pa.array(["one two " * 20_000] * 20)
+    ids = list(encoded_pieces(iter([texts]), encoder))
+    assert max(map(len, ids)) < 10 and sum(map(len, ids)) == 20
+    ids = pa.concat_arrays(ids)
+    decoded = list(decoded_pieces(iter([ids]), ["x"] * (max(ids.values.to_pylist()) + 1)))
+    assert max(map(len, decoded)) <= DECODED_IDS // 40_000 + 1
+    assert [len(text) for part in decoded for text in part.to_pylist()] == [39_999] * 20
+
+
 def test_tables_without_rows(spark, docs):
     none = docs.limit(0)
     assert decode_ids(encode_texts(none, tokenizer_file()), tokenizer_file()).collect() == []
