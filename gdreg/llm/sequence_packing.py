@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
 #: Words whose ids a worker remembers; beyond that it forgets all and starts anew.
 CACHED_WORDS = 600_000
+#: Bytes of text tokenized at once.  The more there are, the fewer distinct words to look up.
+TEXT_BYTES = 4 << 20
 #: Bits of a sequence id that count within a task.
 _TASK_BITS = 33
 
@@ -79,17 +83,21 @@ def _byte_letters() -> dict[int, int]:
 _BYTE_LETTERS = _byte_letters()
 
 
-class _Numbered(dict):
-    """Numbers words as they are looked up for the first time, and lists them."""
+class _Parts(dict):
+    """Token ids of parts of words, worked out when a part is looked up for the first time."""
 
-    def __init__(self):
+    def __init__(self, tokenizer):
         super().__init__()
-        self.new: list[str] = []
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
-        return number
+    def __missing__(self, part: str) -> list[int]:
+        if part.isalpha() and is_normalized("NFC", part):
+            in_bytes = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self.tokenize(in_bytes)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        self[part] = ids
+        return ids
 
 
 class WordTokenizer:
@@ -102,6 +110,8 @@ class WordTokenizer:
     """
 
     _LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)?", re.S)
+    #: Capital sigma and dotted capital I have no single small letter.
+    _NO_SMALL_LETTER = frozenset("\u03a3\u0130")
 
     def __init__(self, definition: str, limit: int = CACHED_WORDS):
         from tokenizers import Tokenizer
@@ -110,44 +120,48 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.numbers = _Numbered()
-        self.parts: dict[str, list[int]] = {}
+        self.numbers: dict[str, int] = {}
+        self.parts = _Parts(self.tokenizer)
         self.ids = np.empty(0, np.uint32)
         self.first, self.count = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def _part_ids(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            if part.isalpha() and is_normalized("NFC", part):
-                in_bytes = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = [token.id for token in self.tokenizer.model.tokenize(in_bytes)]
-            else:
-                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            self.parts[part] = ids
-        return ids
-
     def _word_ids(self, word: str) -> list[int]:
         found = self._LETTERS_FIRST.fullmatch(word)
-        # Capital sigma and dotted capital I have no single small letter.
-        if not found or "\u03a3" in word or "\u0130" in word:
+        if not found or not self._NO_SMALL_LETTER.isdisjoint(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         letters, rest = found.groups()
-        return self._part_ids(letters.lower()) + (self._part_ids(rest) if rest else [])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.parts[letters.lower()] + (self.parts[rest] if rest else [])
+
+    def _learn(self, words: list[str]) -> None:
+        parts, ids = self.parts, []
+        # Most words are letters and final points, which need no pattern.
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha() and (letters.isascii() or self._NO_SMALL_LETTER.isdisjoint(letters)):
+                found = parts[letters.lower()]
+                ids.append(found if letters == word else found + parts[word[len(letters) :]])
+            else:
+                ids.append(self._word_ids(word))
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
+        self.count = np.concatenate([self.count, count])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(count.sum()))])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.numbers) > self.limit:
             self.clear()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
-        if self.numbers.new:
-            ids = [self._word_ids(word) for word in self.numbers.new]
-            self.numbers.new.clear()
-            count = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
-            self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        sizes = pc.list_value_length(words).to_numpy()
+        # Only the distinct words are looked up one by one.
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        number = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = number < 0
+        number[new] = np.arange(len(self.numbers), len(self.numbers) + new.sum())
+        self._learn(distinct[new].tolist())
+        at = number[coded.indices.to_numpy()]
         count = self.count[at]
         ends = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(self.first[at] - ends[:-1], count) + np.arange(ends[-1])]
@@ -180,8 +194,8 @@ def pack_sequences(
         tokenizer = shared.value["tokenizer"]
         for batch in batches:
             at = 0
-            for some in pieces(batch.column("text")):
-                ids, counts = tokenizer.encode(some.to_pylist())
+            for some in pieces(batch.column("text"), TEXT_BYTES):
+                ids, counts = tokenizer.encode(some)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 parts = -(-(counts + 1) // capacity)
                 owner = np.repeat(np.arange(len(counts)), parts)

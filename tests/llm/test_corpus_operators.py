@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from gdreg.llm.decontamination import find_benchmark_passages
 from gdreg.llm.html_extraction import main_text
 from gdreg.llm.line_dedup import remove_repeated_passages
 from gdreg.llm.personal_data import find_personal_data
-from gdreg.llm.sequence_packing import pack_sequences
+from gdreg.llm.sequence_packing import WordTokenizer, pack_sequences
 from gdreg.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, shard string, score string, kept string"
@@ -153,6 +154,25 @@ def test_packed_ids_round_trip(docs):
         assert [at for at, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 256
 
 
+def test_a_word_is_looked_up_once_for_many_texts():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *args):
+            Counted.looked_up += 1
+            return super().get(*args)
+
+        def __getitem__(self, word):
+            Counted.looked_up += 1
+            return super().__getitem__(word)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    tokenizer.numbers = Counted()
+    ids, counts = tokenizer.encode(pa.array(["one two\none"] * 1000))
+    assert len(ids) == counts.sum() == 3000 and Counted.looked_up == 2
+
+
 def test_main_text_leaves_page_furniture():
     page = (
         "<header>Top</header><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1><p>Some <b>bold</b>"
