@@ -58,7 +58,8 @@ def scaling(n, mean_x, var_x, standardize: bool, fit_intercept: bool):
         nn = n[..., None] if mean_x.ndim > n.ndim else n
         with np.errstate(divide="ignore", invalid="ignore"):
             sd = np.sqrt(var_x * nn / (nn - 1.0))
-        ok = (nn >= 2) & np.isfinite(sd) & (sd > 0)
+        # A constant's mean is exact only up to rounding, which must not pass for a spread.
+        ok = (nn >= 2) & np.isfinite(sd) & (sd > 4 * np.finfo(float).eps * np.abs(mean_x))
         scale = np.where(ok, 1.0 / np.where(ok, sd, 1.0), 0.0)
         return mean_x.copy(), scale
     rms = np.sqrt(var_x + mean_x * mean_x)
